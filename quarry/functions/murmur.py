@@ -99,7 +99,7 @@ def murmur3_blocks(key: Column | str) -> Column:
 
 def murmur3_from_blocks(blocks: Column, seed: Column | int) -> Column:
     """Finish the hash of pre-mixed ``blocks`` (from :func:`murmur3_blocks`) for ``seed``."""
-    seed_col = F.lit(int(seed) & MASK32) if isinstance(seed, int) else _mask(seed.cast("bigint"))
+    seed_col = F.lit(int(seed) & MASK32).cast("bigint") if isinstance(seed, int) else _mask(seed.cast("bigint"))
 
     def merge(h: Column, k: Column) -> Column:
         return _mask(let(h.bitwiseXOR(k), lambda x: _rotl32(x, ROT_H)) * F.lit(H_MUL) + F.lit(H_ADD))

@@ -25,6 +25,7 @@ from quarry.functions.murmur import (
     sketch_rank,
 )
 from quarry.operators.hashing import check_power_of_two
+from quarry.sources.tables import ship_package
 
 # Relative standard error of the estimator for m registers: 1.04 / sqrt(m).
 SIGMA_FACTOR = 1.04
@@ -103,30 +104,53 @@ def estimate(registers: DataFrame, m: int | Column, by: Sequence[str] = ()) -> D
     """
     agg_m = [] if isinstance(m, int) else [F.first(m).alias("_m")]
     parts = registers.groupBy(*by).agg(
-        F.sum(F.pow(F.lit(2.0), -F.col("r").cast("double"))).alias("_inv"),
+        F.coalesce(F.sum(F.pow(F.lit(2.0), -F.col("r").cast("double"))), F.lit(0.0)).alias("_inv"),
         F.count(F.lit(1)).alias("_present"),
         F.count_if(F.col("r") == 0).alias("_zero"),
         *agg_m,
     )
     m_c = F.lit(int(m)).cast("bigint") if isinstance(m, int) else F.col("_m").cast("bigint")
     cols = estimate_from_parts(m_c, F.col("_inv"), F.col("_present"), F.col("_zero"))
-    return parts.select(*by, m_c.alias("m"), cols["n_zero"].alias("n_zero"), cols["raw"].alias("raw"),
+    m_out = [] if "m" in by else [m_c.alias("m")]
+    return parts.select(*by, *m_out, cols["n_zero"].alias("n_zero"), cols["raw"].alias("raw"),
                         cols["estimate"].alias("estimate"))
 
 
+# Largest register table (seeds × m) one task keeps while sweeping seeds in NumPy.
+SWEEP_TASK_REGISTERS = 1 << 26
+
+
 def seed_sweep_registers(
     words: DataFrame, base: int, n_seeds: int, m: int, word_col: str = "word"
 ) -> DataFrame:
     """Registers ``(idx, j, r)`` for seeds (base + idx) mod 2^32, idx in 0..n_seeds-1, in one query.
 
-    Words are deduplicated, and the seed-independent block mixing of each word is
-    done once before the words are replicated per seed; each copy then runs only
-    the short seed-dependent fold. The replication is a generator over the seed
-    indexes (a parameter-sized range), not a join.
+    The distinct words are hashed under every seed inside each task by a NumPy
+    kernel over Arrow batches, which folds a whole (seeds × words) block per
+    step; each task reduces its registers to one maximum per (seed, register)
+    before Spark shuffles and merges them. Registers with r = 0 are omitted,
+    which the estimator treats the same as present zeros.
     """
     check_power_of_two(m)
     if n_seeds < 0:
         raise ValueError(f"n_seeds must be non-negative, got {n_seeds}")
+    if n_seeds * m > SWEEP_TASK_REGISTERS:
+        return _seed_sweep_registers_expr(words, base, n_seeds, m, word_col)
+    vocab = words.select(F.col(word_col).alias("word")).dropDuplicates(["word"])
+    base_, n_, m_ = int(base), int(n_seeds), int(m)
+
+    def sweep(batches):
+        from quarry.functions.murmur_batch import seed_sweep_partition
+
+        return seed_sweep_partition(batches, base_, n_, m_)
+
+    ship_package(words.sparkSession)
+    partial = vocab.mapInArrow(sweep, "idx int, j bigint, r int")
+    return partial.groupBy("idx", "j").agg(F.max("r").alias("r"))
+
+
+def _seed_sweep_registers_expr(words: DataFrame, base: int, n_seeds: int, m: int, word_col: str) -> DataFrame:
+    """Seed sweep with Spark expressions only, for register tables too large for one task."""
     blocks = words.select(word_col).dropDuplicates([word_col]).select(murmur3_blocks(word_col).alias("_b"))
     indexes = F.sequence(F.lit(0), F.lit(n_seeds - 1)) if n_seeds > 0 else F.array().cast("array<int>")
     per_seed = blocks.select("_b", F.explode(indexes).alias("idx"))

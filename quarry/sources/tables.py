@@ -58,3 +58,40 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Jobs that run Python inside tasks need the package on every executor. It is
+    zipped into the shared folder and added with ``addPyFile``, which Spark copies
+    to each executor and puts on the workers' import path.
+    """
+    import os
+    import zipfile
+
+    import quarry
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(quarry.__file__))
+    folder = fresh_dir(spark, "pyfiles")
+    if "://" in folder and not folder.startswith("file:"):
+        # A cluster filesystem: the package is expected to be deployed with --py-files.
+        _SHIPPED.add(app)
+        return
+    local = folder.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    archive = f"{local}/quarry.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
