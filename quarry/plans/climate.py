@@ -18,6 +18,116 @@ from quarry.sources.tables import checkpointed, fresh_dir
 from quarry.sources.weather import read_weather_text, typed_weather
 
 
+# DuckDB statements that state the same results over the raw tables, used to check the jobs.
+_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+
+def _temp_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, {_DECIMAL}) THEN CAST({col} AS DOUBLE) "
+        f"WHEN {col} = 'NaN' THEN 'NaN'::DOUBLE END"
+    )
+
+
+PARSED_DATE_SQL = (
+    "CASE WHEN regexp_full_match(obs_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(obs_date, '%Y-%m-%d')::DATE "
+    "WHEN regexp_full_match(obs_date, '[0-9]{8}') THEN try_strptime(obs_date, '%Y%m%d')::DATE END"
+)
+OBSERVATIONS_SQL = (
+    f"SELECT station, station_name, obs_date, CASE WHEN year(d) >= 1 THEN d END AS obs, tavg FROM ("
+    f"SELECT station, station_name, obs_date, {PARSED_DATE_SQL} AS d, "
+    f"({_temp_sql('tmin')} + {_temp_sql('tmax')}) / 2 AS tavg FROM weather_daily)"
+)
+CLEAN_OBSERVATIONS_SQL = (
+    "SELECT station, station_name, obs, CAST((obs - DATE '1970-01-01') + 2440588 AS INT) AS jdn, tavg, "
+    f"CAST(year(obs) AS INT) AS year FROM ({OBSERVATIONS_SQL}) "
+    "WHERE station IS NOT NULL AND station_name IS NOT NULL AND obs IS NOT NULL "
+    "AND tavg IS NOT NULL AND NOT isnan(tavg)"
+)
+WEATHER_REJECT_COUNTS_SQL = (
+    "SELECT reason, count(*)::BIGINT AS n_rows FROM (SELECT CASE WHEN station IS NULL THEN 'station' "
+    "WHEN station_name IS NULL THEN 'name' WHEN obs IS NULL THEN 'date' "
+    "WHEN tavg IS NULL OR isnan(tavg) THEN 'temperature' END AS reason "
+    f"FROM ({OBSERVATIONS_SQL})) WHERE reason IS NOT NULL GROUP BY reason"
+)
+NORMALIZE_DATES_SQL = (
+    f"SELECT obs_date, CASE WHEN year(d) >= 1 THEN d END AS parsed FROM (SELECT DISTINCT obs_date, {PARSED_DATE_SQL} AS d "
+    "FROM weather_daily WHERE obs_date IS NOT NULL)"
+)
+WITH_JULIAN_DAY_SQL = (
+    "SELECT obs_date, parsed, CAST((parsed - DATE '1970-01-01') + 2440588 AS INT) AS jdn "
+    f"FROM ({NORMALIZE_DATES_SQL}) WHERE parsed IS NOT NULL"
+)
+SCAN_CSV_TYPED_SQL = (
+    f"SELECT station, station_name, obs_date, {_temp_sql('tmax')} AS tmax, {_temp_sql('tmin')} AS tmin FROM weather_daily"
+)
+LABEL_PERIODS_SQL = (
+    "SELECT station, station_name, obs, tavg, CASE WHEN year BETWEEN 1910 AND 1919 THEN '1910s' ELSE '2010s' END AS period "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE year BETWEEN 1910 AND 1919 OR year BETWEEN 2010 AND 2019"
+)
+PERIOD_MEANS_SQL = (
+    "SELECT station, station_name, period, avg(tavg) AS tavg_mean, count(*)::BIGINT AS n_rows "
+    f"FROM ({LABEL_PERIODS_SQL}) GROUP BY station, station_name, period"
+)
+PERIOD_DIFFERENCE_SQL = (
+    "SELECT a.station, a.station_name, a.tavg_mean AS tavg_1910s, b.tavg_mean AS tavg_2010s, "
+    "(b.tavg_mean - a.tavg_mean) * 5.0 / 9.0 AS tavgdiff "
+    f"FROM ({PERIOD_MEANS_SQL}) a JOIN ({PERIOD_MEANS_SQL}) b "
+    "ON a.station = b.station AND a.station_name = b.station_name AND a.period = '1910s' AND b.period = '2010s'"
+)
+STATION_TREND_SQL = (
+    "SELECT station, station_name, regr_slope(tavg, jdn) AS beta "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL}) GROUP BY station, station_name "
+    "HAVING count(*) >= 2 AND count(DISTINCT jdn) >= 2"
+)
+STATION_SERIES_STATS_SQL = (
+    "SELECT station, station_name, count(*)::BIGINT AS n_rows, count(DISTINCT obs)::BIGINT AS n_days, "
+    "min(obs) AS first_obs, max(obs) AS last_obs, avg(tavg) AS tavg_mean "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL}) GROUP BY station, station_name"
+)
+TOP_STATION_TRENDS_SQL = (
+    f"SELECT station, station_name, beta FROM ({STATION_TREND_SQL}) ORDER BY beta DESC, station, station_name LIMIT 5"
+)
+TOP_PERIOD_DIFFERENCES_SQL = (
+    f"SELECT station, station_name, tavgdiff FROM ({PERIOD_DIFFERENCE_SQL}) "
+    "ORDER BY tavgdiff DESC, station, station_name LIMIT 5"
+)
+RANKED_TOP_K_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY tavgdiff DESC, station, station_name) AS INT) AS rank, "
+    f"station, station_name, tavgdiff FROM ({PERIOD_DIFFERENCE_SQL}) ORDER BY tavgdiff DESC, station, station_name LIMIT 5"
+)
+
+
+def _values_summary_sql(values: str, col: str) -> str:
+    """Count, positive share, min, exact rank quartiles (rank max(1, ceil(p n))) and max, zeros when empty."""
+    ranked = f"SELECT {col} AS v, row_number() OVER (ORDER BY {col}) AS rn, count(*) OVER () AS n FROM ({values})"
+    q = "coalesce(max(v) FILTER (WHERE rn = greatest(1, ceil({p} * n))), 0.0)"
+    return (
+        "SELECT count(*)::BIGINT AS n, coalesce(count(*) FILTER (WHERE v > 0) / nullif(count(*), 0), 0.0) AS frac_pos, "
+        "coalesce(min(v), 0.0) AS vmin, "
+        f"{q.format(p=0.25)} AS q1, {q.format(p=0.5)} AS q2, {q.format(p=0.75)} AS q3, "
+        f"coalesce(max(v), 0.0) AS vmax FROM ({ranked})"
+    )
+
+
+SLOPE_SUMMARY_SQL = _values_summary_sql(STATION_TREND_SQL, "beta")
+DIFFERENCE_SUMMARY_SQL = _values_summary_sql(PERIOD_DIFFERENCE_SQL, "tavgdiff")
+POSITIVE_FRACTION_SQL = (
+    f"SELECT 'slope' AS measure, n, frac_pos FROM ({SLOPE_SUMMARY_SQL}) "
+    f"UNION ALL SELECT 'difference', n, frac_pos FROM ({DIFFERENCE_SUMMARY_SQL})"
+)
+FIVE_NUMBER_SUMMARY_SQL = (
+    f"SELECT 'slope' AS measure, n, vmin, q1, q2, q3, vmax FROM ({SLOPE_SUMMARY_SQL}) "
+    f"UNION ALL SELECT 'difference', n, vmin, q1, q2, q3, vmax FROM ({DIFFERENCE_SUMMARY_SQL})"
+)
+CLIMATE_REPORT_SQL = (
+    f"SELECT (SELECT count(*) FROM ({CLEAN_OBSERVATIONS_SQL}))::BIGINT AS n_clean, "
+    "s.n AS s_count, s.frac_pos AS s_pos, s.vmin AS s_min, s.q1 AS s_q1, s.q2 AS s_q2, s.q3 AS s_q3, s.vmax AS s_max, "
+    "d.n AS d_count, d.frac_pos AS d_pos, d.vmin AS d_min, d.q1 AS d_q1, d.q2 AS d_q2, d.q3 AS d_q3, d.vmax AS d_max "
+    f"FROM ({SLOPE_SUMMARY_SQL}) s, ({DIFFERENCE_SUMMARY_SQL}) d"
+)
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_observations(read_weather_text(spark, tables_dir))
 
@@ -154,6 +264,42 @@ def _summary_row(n_clean, slopes: DataFrame, diffs: DataFrame) -> DataFrame:
     return s.select(n_clean.alias("n_clean"), *s.columns, *[d_row.getField(c).alias(c) for c in d.columns])
 
 
+@dataclass
+class WeatherLoad:
+    """Outputs of a weather load: the clean table, the quarantine table and their row counts."""
+
+    clean: DataFrame
+    rejected: DataFrame
+    n_clean: int
+    n_rejected: int
+    output_dir: str
+
+
+def weather_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> WeatherLoad:
+    """Load raw rows (all-text schema) into a clean Parquet table and a quarantine table.
+
+    Each raw row is classified once; kept rows go to ``clean`` and dropped rows,
+    with their first applying reason, to ``rejected``. Both are written tables,
+    so later jobs read them instead of re-parsing the raw text.
+    """
+    out = output_dir or fresh_dir(spark, "weather-load")
+    classified = C.classify_observations(read_weather_text(spark, tables_dir))
+    classified.filter(F.col("reason").isNull()).select(
+        "station", "station_name", "obs", "jdn", "tavg", "year"
+    ).write.mode("errorifexists").parquet(f"{out}/clean")
+    classified.filter(F.col("reason").isNotNull()).select(
+        "station", "station_name", "obs_date", "reason"
+    ).write.mode("errorifexists").parquet(f"{out}/rejected")
+    clean = spark.read.parquet(f"{out}/clean")
+    rejected = spark.read.parquet(f"{out}/rejected")
+    return WeatherLoad(clean=clean, rejected=rejected, n_clean=clean.count(), n_rejected=rejected.count(), output_dir=out)
+
+
+def weather_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean observation table written by a weather load."""
+    return weather_load_job(spark, tables_dir).clean
+
+
 def climate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: clean row count and the slope and difference summaries."""
     return climate_job(spark, tables_dir).summary

@@ -11,10 +11,62 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import WHITESPACE_CLASS, tokens
+from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS, tokens
 from quarry.operators import words as W
 from quarry.sources.corpus import read_corpus_lines, whole_files
 
+# DuckDB statements that state the same results over the raw tables, used to check the jobs.
+CORPUS_LINES_SQL = (
+    "SELECT path, line_no, line, split_part(path, '/', 1) AS dataset "
+    "FROM corpus_lines WHERE ends_with(path, '.txt')"
+)
+CORPUS_TOKENS_SQL = (
+    f"SELECT path, dataset, unnest(regexp_extract_all(line, '{TOKEN_PATTERN}')) AS word FROM ({CORPUS_LINES_SQL})"
+)
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS count FROM ({CORPUS_TOKENS_SQL}) GROUP BY word"
+WORD_COUNT_BY_DATASET_SQL = (
+    f"SELECT dataset, word, count(*)::BIGINT AS count FROM ({CORPUS_TOKENS_SQL}) GROUP BY dataset, word"
+)
+DOCUMENT_WORD_COUNTS_SQL = f"SELECT path, word, count(*)::BIGINT AS count FROM ({CORPUS_TOKENS_SQL}) GROUP BY path, word"
+WORD_CHECKSUM_SQL = (
+    "SELECT coalesce(sum(length(word) * count), 0)::BIGINT AS checksum, "
+    "coalesce(sum(count), 0)::BIGINT AS n_tokens, count(*)::BIGINT AS n_words "
+    f"FROM ({WORD_COUNT_SQL})"
+)
+TOP_WORDS_SQL = f"SELECT word, count FROM ({WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 10"
+TOP_WORDS_BY_DATASET_SQL = (
+    f"SELECT dataset, word, count FROM ({WORD_COUNT_BY_DATASET_SQL}) "
+    "QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY count DESC, word) <= 10"
+)
+DISTINCT_WORDS_EXACT_SQL = (
+    f"SELECT dataset, count(*)::BIGINT AS true_n FROM ({WORD_COUNT_BY_DATASET_SQL}) GROUP BY dataset"
+)
+CORPUS_FILE_COUNT_SQL = (
+    f"SELECT dataset, count(DISTINCT path)::BIGINT AS n_files FROM ({CORPUS_LINES_SQL}) GROUP BY dataset"
+)
+CORPUS_SIZE_STATS_SQL = (
+    "SELECT l.dataset, l.n_files, l.n_lines, l.n_tokens, coalesce(v.true_n, 0)::BIGINT AS n_words, l.n_chars FROM ("
+    "SELECT dataset, count(DISTINCT path)::BIGINT AS n_files, count(*)::BIGINT AS n_lines, "
+    f"sum(len(regexp_extract_all(line, '{TOKEN_PATTERN}')))::BIGINT AS n_tokens, "
+    f"sum(length(regexp_replace(line, '{WHITESPACE_CLASS}', '', 'g')))::BIGINT AS n_chars "
+    f"FROM ({CORPUS_LINES_SQL}) GROUP BY dataset) l LEFT JOIN ({DISTINCT_WORDS_EXACT_SQL}) v USING (dataset)"
+)
+TOKENIZE_WORDS_SQL = (
+    "SELECT path, line_no, CAST(generate_subscripts(t, 1) AS INT) AS pos, unnest(t) AS word FROM ("
+    f"SELECT path, line_no, regexp_extract_all(line, '{TOKEN_PATTERN}') AS t FROM ({CORPUS_LINES_SQL}))"
+)
+SCAN_TEXT_CORPUS_SQL = (
+    "SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text, count(*)::BIGINT AS n_lines "
+    f"FROM ({CORPUS_LINES_SQL}) GROUP BY path"
+)
+CORPUS_INGEST_SQL = f"SELECT path, line_no, line FROM ({CORPUS_LINES_SQL})"
+WORD_COUNT_REPORT_SQL = (
+    "SELECT word, count, "
+    f"(SELECT count(DISTINCT path) FROM ({CORPUS_LINES_SQL}))::BIGINT AS n_files, "
+    f"(SELECT checksum FROM ({WORD_CHECKSUM_SQL})) AS checksum "
+    f"FROM ({TOP_WORDS_SQL})"
+)
+
 
 def scan_text_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per corpus file: ``path``, whole ``text`` (lines joined by LF) and ``n_lines``."""

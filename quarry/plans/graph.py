@@ -4,11 +4,64 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import graph as G
 from quarry.sources.follows import follow_quarantine, parse_follow_lines
 from quarry.sources.tables import read_table
 
 
+# DuckDB statements that state the same results over the raw tables, used to check the jobs.
+_INT = "'[+-]?[0-9]+'"
+FOLLOW_PARSED_SQL = (
+    "SELECT file_name, line_no, line, "
+    f"regexp_extract_all(substring(line, 1, strpos(line, ':') - 1), '{TOKEN_PATTERN}') AS utoks, "
+    f"list_transform(regexp_extract_all(replace(substring(line, strpos(line, ':') + 1), ',', ' '), '{TOKEN_PATTERN}'), "
+    f"lambda t: CASE WHEN regexp_full_match(t, {_INT}) THEN TRY_CAST(t AS BIGINT) END) AS ids "
+    f"FROM follow_lines WHERE NOT regexp_full_match(line, '{WHITESPACE_CLASS}*')"
+)
+FOLLOW_CLASSIFIED_SQL = (
+    "SELECT *, CASE WHEN strpos(line, ':') > 0 AND len(utoks) = 1 AND regexp_full_match(utoks[1], "
+    f"{_INT}) THEN TRY_CAST(utoks[1] AS BIGINT) END AS user_id FROM ({FOLLOW_PARSED_SQL})"
+)
+RECORDS_SQL = (
+    "SELECT file_name, line_no, user_id, ids AS follows FROM ("
+    f"{FOLLOW_CLASSIFIED_SQL}) WHERE user_id IS NOT NULL AND NOT list_contains(list_transform(ids, lambda x: x IS NULL), true)"
+)
+SCAN_ADJACENCY_LIST_SQL = RECORDS_SQL
+FOLLOW_LINE_QUARANTINE_SQL = (
+    f"SELECT file_name, line_no, line FROM ({FOLLOW_CLASSIFIED_SQL}) "
+    "WHERE user_id IS NULL OR list_contains(list_transform(ids, lambda x: x IS NULL), true)"
+)
+ADJACENCY_EDGES_SQL = (
+    "SELECT file_name, line_no, CAST(generate_subscripts(follows, 1) AS INT) AS pos, user_id AS src, "
+    f"unnest(follows) AS dst FROM ({RECORDS_SQL})"
+)
+OUT_DEGREE_SQL = f"SELECT file_name, line_no, user_id, len(follows)::BIGINT AS degree FROM ({RECORDS_SQL})"
+IN_DEGREE_SQL = (
+    "SELECT id AS user_id, sum(w)::BIGINT AS degree FROM ("
+    f"SELECT user_id AS id, 0 AS w FROM ({RECORDS_SQL}) UNION ALL "
+    f"SELECT unnest(follows) AS id, 1 AS w FROM ({RECORDS_SQL})) GROUP BY id"
+)
+
+
+def _summary_sql(degrees: str, count_name: str) -> str:
+    return (
+        f"SELECT count(*)::BIGINT AS {count_name}, arg_max(user_id, (degree, -user_id)) AS top_user, "
+        "max(degree) AS top_degree, coalesce(avg(degree), 0.0) AS mean_degree, "
+        f"count(*) FILTER (WHERE degree = 0)::BIGINT AS n_zero FROM ({degrees})"
+    )
+
+
+OUT_DEGREE_SUMMARY_SQL = _summary_sql(OUT_DEGREE_SQL, "n_records")
+IN_DEGREE_SUMMARY_SQL = _summary_sql(IN_DEGREE_SQL, "n_users")
+MAX_DEGREE_USER_SQL = (
+    f"SELECT 'out' AS direction, arg_max(user_id, (degree, -user_id)) AS user_id, max(degree) AS degree FROM ({OUT_DEGREE_SQL}) "
+    f"UNION ALL SELECT 'in', arg_max(user_id, (degree, -user_id)), max(degree) FROM ({IN_DEGREE_SQL})"
+)
+OUT_DEGREE_DISTRIBUTION_SQL = f"SELECT degree, count(*)::BIGINT AS n_records FROM ({OUT_DEGREE_SQL}) GROUP BY degree"
+IN_DEGREE_DISTRIBUTION_SQL = f"SELECT degree, count(*)::BIGINT AS n_users FROM ({IN_DEGREE_SQL}) GROUP BY degree"
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_follow_lines(read_table(spark, tables_dir, "follow_lines"))
 

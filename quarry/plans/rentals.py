@@ -35,6 +35,33 @@ LIMIT 5
 """
 
 
+# DuckDB statements that state the same results over the raw tables, used to check the jobs.
+RENTAL_COLUMNS_SQL = "SELECT instant, dteday, hr, cnt, system_id FROM rental_hours"
+FILTER_MONTH_SQL = (
+    "SELECT instant, dteday, hr, cnt, system_id FROM rental_hours "
+    "WHERE dteday >= DATE '2012-01-01' AND dteday < DATE '2012-02-01'"
+)
+ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n_rows FROM rental_hours"
+COLUMN_MEAN_SQL = "SELECT avg(cnt) AS avg_cnt, count(cnt)::BIGINT AS n_used FROM rental_hours"
+HOURLY_PROFILE_SQL = "SELECT hr, avg(cnt) AS avg_cnt, count(*)::BIGINT AS n_rows FROM rental_hours GROUP BY hr"
+RENTAL_PROFILE_BY_SYSTEM_SQL = (
+    "SELECT system_id, hr, avg(cnt) AS avg_cnt, count(*)::BIGINT AS n_rows FROM rental_hours GROUP BY system_id, hr"
+)
+MEAN_DAILY_TOTAL_SQL = (
+    "SELECT '2012-01' AS month, count(*)::BIGINT AS n_days, avg(total) AS avg_daily_total FROM ("
+    "SELECT dteday, sum(cnt) AS total FROM rental_hours WHERE cnt IS NOT NULL "
+    "AND dteday >= DATE '2012-01-01' AND dteday < DATE '2012-02-01' GROUP BY dteday)"
+)
+BUSIEST_HOURS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY avg_cnt DESC NULLS LAST, hr) AS INT) AS rank, hr, avg_cnt "
+    f"FROM ({HOURLY_PROFILE_SQL}) ORDER BY avg_cnt DESC NULLS LAST, hr LIMIT 5"
+)
+RENTALS_REPORT_CHECK_SQL = RENTALS_REPORT_SQL.format(view="rental_hours", first="2012-01-01", next="2012-02-01")
+DAILY_TOTALS_SQL = (
+    "SELECT dteday, sum(cnt)::BIGINT AS total, count(*)::BIGINT AS n_hours FROM rental_hours GROUP BY dteday"
+)
+
+
 def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rentals table typed and registered as the SQL view ``rental_hours``."""
     return read_rentals(spark, tables_dir, view_name=RENTALS_VIEW)
