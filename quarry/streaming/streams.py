@@ -43,13 +43,13 @@ class StreamRun:
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet table (one file or a folder of files) as a stream, with the table's schema.
+    """A Parquet table (one file or a folder tree of files) as a stream, with the table's schema.
 
-    A file stream watches a folder; a single-file table is read by watching its
-    folder with a filter on its file name.
+    A file stream watches a folder, here with all its subfolders; a single-file
+    table is read by watching its folder with a filter on its file name.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    schema = spark.read.option("recursiveFileLookup", True).parquet(path).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
