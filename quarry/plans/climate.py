@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import julian_day, parse_date
 from quarry.operators import climate as C
-from quarry.sources.csv_sink import write_result_csv
+from quarry.sources.csv_sink import read_result_csv, write_result_csv
 from quarry.sources.tables import checkpointed, fresh_dir
 from quarry.sources.weather import read_weather_text, typed_weather
 
@@ -225,6 +225,13 @@ def five_number_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _both_summaries(C.station_trend(clean), C.period_difference(C.label_periods(clean)), one)
 
 
+SUMMARY_SCHEMA = ", ".join(
+    ["n_clean bigint"]
+    + [f"{p}_{c} {'bigint' if c == 'count' else 'double'}" for p in ("s", "d")
+       for c in ("count", "pos", "min", "q1", "q2", "q3", "max")]
+)
+
+
 @dataclass
 class ClimateReport:
     """Outputs of the climate job."""
@@ -252,8 +259,9 @@ def climate_job(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     out = output_dir or fresh_dir(spark, "climate-report")
     write_result_csv(top_slopes, f"{out}/top_slopes")
     write_result_csv(top_diffs, f"{out}/top_differences")
-    write_result_csv(summary, f"{out}/summary")
-    return ClimateReport(summary=summary, top_slopes=top_slopes, top_differences=top_diffs, output_dir=out)
+    path = write_result_csv(summary, f"{out}/summary")
+    written = read_result_csv(spark, path, SUMMARY_SCHEMA)
+    return ClimateReport(summary=written, top_slopes=top_slopes, top_differences=top_diffs, output_dir=out)
 
 
 def _summary_row(n_clean, slopes: DataFrame, diffs: DataFrame) -> DataFrame:

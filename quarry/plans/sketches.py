@@ -12,12 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.murmur import hex32, parse_hex_seed
+from quarry.functions.murmur import (
+    hex32,
+    murmur3_blocks,
+    murmur3_from_blocks,
+    parse_hex_seed,
+    register_index,
+    sketch_rank,
+)
 from quarry.operators import hll as L
 from quarry.operators import words as W
 from quarry.operators.hashing import check_power_of_two
 from quarry.sources.corpus import read_corpus_lines
-from quarry.sources.csv_sink import write_result_csv
+from quarry.sources.csv_sink import read_result_csv, write_result_csv
 from quarry.sources.tables import bounded_broadcast, checkpointed, fresh_dir, read_table
 
 DEFAULT_SEED = 0
@@ -104,10 +111,21 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
     grid = read_table(spark, tables_dir, "sketch_params").select("dataset", "seed", "m")
     keys = grid.dropDuplicates(["dataset", "seed", "m"])
     m_ok = (F.col("m") >= 1) & (F.col("m") <= F.lit(1 << 32)) & (F.col("m").bitwiseAND(F.col("m") - 1) == 0)
-    words = _words(spark, tables_dir, keep=("dataset",)).dropDuplicates(["dataset", "word"])
+    # Each distinct word's blocks are mixed once; the grid join only adds the seed fold.
+    words = (
+        _words(spark, tables_dir, keep=("dataset",))
+        .dropDuplicates(["dataset", "word"])
+        .select("dataset", murmur3_blocks("word").alias("_b"))
+    )
     paired = words.join(bounded_broadcast(keys.filter(m_ok), GRID_BROADCAST_ROWS), "dataset")
     by = ("dataset", "seed", "m")
-    regs = L.sketch_registers(paired, parse_hex_seed("seed"), F.col("m"), by=by, dedupe=False)
+    h = F.col("_h")
+    regs = (
+        paired.withColumn("_h", murmur3_from_blocks(F.col("_b"), parse_hex_seed("seed")))
+        .select(*by, register_index(h, F.col("m")).alias("j"), sketch_rank(h, F.col("m")).alias("r"))
+        .groupBy(*by, "j")
+        .agg(F.max("r").alias("r"))
+    )
     est = L.estimate(regs, F.col("m"), by=by).select(*by, "estimate")
     truth = _true_counts(_words(spark, tables_dir, keep=("dataset",)))
     result = (
@@ -122,8 +140,8 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
         )
     )
     out = output_dir or fresh_dir(spark, "hll-accuracy-grid")
-    write_result_csv(result, f"{out}/grid")
-    return result
+    path = write_result_csv(result, f"{out}/grid")
+    return read_result_csv(spark, path, "dataset string, seed string, m bigint, true_n bigint, estimate double")
 
 
 def seed_sweep(

@@ -14,7 +14,22 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name``; a missing location fails here, before any work is planned."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups scans in a few tasks, which would
+    leave most cores idle during row-wise parsing and tokenizing. Such scans are
+    spread round-robin over the default parallelism; a scan that already has
+    enough splits (any large table) is left as it is, so no shuffle is added.
+    """
+    sc = df.sparkSession.sparkContext
+    target = sc.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -16,13 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.murmur import murmur3_32, register_index, sketch_rank
 from quarry.operators import hll as L
 from quarry.operators import words as W
 from quarry.sources.corpus import corpus_lines
 from quarry.sources.follows import follow_quarantine, parse_follow_lines
 from quarry.sources.rentals import typed_rentals
-from quarry.sources.tables import fresh_dir, table_path
+from quarry.sources.tables import fresh_dir, spread, table_path
 
 SKETCH_SEED = 0x9747B28C
 SKETCH_M = 1024
@@ -156,23 +155,28 @@ def hll_sketch_stream_job(
 ) -> DataFrame:
     """Maintain one sketch per dataset; returns ``dataset, estimate`` after the stream.
 
-    Registers are a streaming ``max`` per (dataset, register); a register only
-    grows, so the final sketch is the maximum over all emitted updates.
+    Each micro-batch hashes the distinct words of its own lines once, takes the
+    register maxima, and merges them with the sketch left by the previous batch;
+    the merged sketch (at most datasets × m rows) is written as this batch's
+    state. Replaying a batch recomputes the same state from the same inputs.
     """
     run = StreamRun(state_dir or fresh_dir(spark, "hll-sketch-stream"))
-    tokens = W.words(corpus_lines(read_stream(spark, source, files_per_batch)), keep=("dataset",))
-    h = murmur3_32("word", seed)
-    regs = (
-        tokens.select("dataset", F.transform(F.array(h), lambda x: F.struct(register_index(x, m).alias("j"),
-                                                                             sketch_rank(x, m).alias("r")))[0].alias("p"))
-        .groupBy("dataset", F.col("p.j").alias("j"))
-        .agg(F.max("p.r").alias("r"))
-    )
+    lines = read_stream(spark, source, files_per_batch)
     out = run.output("registers")
-    _run(regs, run, "update", lambda df, bid: _write_batch(df, out, bid))
-    registers = _read_outputs(spark, out, "dataset string, j bigint, r int").groupBy("dataset", "j").agg(
-        F.max("r").alias("r")
-    )
+    schema = "dataset string, j bigint, r int"
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        words = W.words(corpus_lines(spread(df)), keep=("dataset",))
+        fresh = L.sketch_registers(words, seed, m, by=("dataset",))
+        previous = _read_outputs(spark, out, schema).filter(F.col("batch") < batch_id)
+        last = previous.agg(F.max("batch")).scalar()
+        carried = previous.filter(F.col("batch") == last).select("dataset", "j", "r")
+        _write_batch(L.merge_registers(fresh, carried, by=("dataset",)), out, batch_id)
+
+    _run(lines, run, "append", on_batch)
+    states = _read_outputs(spark, out, schema)
+    last = states.agg(F.max("batch")).scalar()
+    registers = states.filter(F.col("batch") == last).select("dataset", "j", "r")
     return L.estimate(registers, m, by=("dataset",)).select("dataset", F.round("estimate", 1).alias("estimate"))
 
 
@@ -233,8 +237,9 @@ def in_degree_stream_job(
     def on_batch(df: DataFrame, batch_id: int) -> None:
         from quarry.operators.graph import in_degree
 
-        _write_batch(follow_quarantine(df), quarantine_out, batch_id)
-        _write_batch(in_degree(parse_follow_lines(df)), partial_out, batch_id)
+        batch = spread(df)
+        _write_batch(follow_quarantine(batch), quarantine_out, batch_id)
+        _write_batch(in_degree(parse_follow_lines(batch)), partial_out, batch_id)
 
     _run(lines, run, "append", on_batch)
     partials = _read_outputs(spark, partial_out, "user_id bigint, degree bigint")
