@@ -116,6 +116,37 @@ def station_trend(clean: DataFrame) -> DataFrame:
     return slopes.filter((F.col("_n") >= 2) & F.col("beta").isNotNull()).select(*SERIES, "beta")
 
 
+def series_summary(
+    clean: DataFrame, early: tuple[str, int, int] = DEFAULT_PERIODS[0], late: tuple[str, int, int] = DEFAULT_PERIODS[1]
+) -> DataFrame:
+    """One grouped pass per series: row count, trend slope and the mean of each decade.
+
+    Slopes, decade differences and the clean row count all derive from this table,
+    which has one row per series, so the clean rows are scanned and shuffled once.
+    """
+    (e_name, e_lo, e_hi), (l_name, l_lo, l_hi) = early, late
+    year = F.col("year")
+    return clean.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.regr_slope(F.col("tavg"), F.col("jdn").cast("double")).alias("beta"),
+        F.avg(F.when(year.between(e_lo, e_hi), F.col("tavg"))).alias(f"tavg_{e_name}"),
+        F.avg(F.when(year.between(l_lo, l_hi), F.col("tavg"))).alias(f"tavg_{l_name}"),
+    )
+
+
+def slopes_of(summary: DataFrame) -> DataFrame:
+    """Series slopes from :func:`series_summary` (two rows and two distinct days needed)."""
+    return summary.filter((F.col("n_rows") >= 2) & F.col("beta").isNotNull()).select(*SERIES, "beta")
+
+
+def differences_of(summary: DataFrame, early: str = "1910s", late: str = "2010s") -> DataFrame:
+    """Decade differences in °C from :func:`series_summary` for series having both decades."""
+    a, b = F.col(f"tavg_{early}"), F.col(f"tavg_{late}")
+    return summary.filter(a.isNotNull() & b.isNotNull()).select(
+        *SERIES, a.alias(f"tavg_{early}"), b.alias(f"tavg_{late}"), ((b - a) * F.lit(5.0) / F.lit(9.0)).alias("tavgdiff")
+    )
+
+
 def series_stats(clean: DataFrame) -> DataFrame:
     """Coverage per series: rows, distinct days, first and last date, mean tavg."""
     return clean.groupBy(*SERIES).agg(

@@ -203,26 +203,29 @@ def _both_summaries(slopes: DataFrame, diffs: DataFrame, fn) -> DataFrame:
     return fn(slopes, "beta", "slope").unionByName(fn(diffs, "tavgdiff", "difference"))
 
 
+def _slopes_and_differences(spark: SparkSession, tables_dir: str):
+    summary = C.series_summary(_clean(spark, tables_dir))
+    return C.slopes_of(summary), C.differences_of(summary)
+
+
 def positive_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of positive slopes and of positive differences."""
-    clean = _clean(spark, tables_dir)
 
     def one(values: DataFrame, col: str, measure: str) -> DataFrame:
         return C.value_summary(values, col).select(F.lit(measure).alias("measure"), "n", "frac_pos")
 
-    return _both_summaries(C.station_trend(clean), C.period_difference(C.label_periods(clean)), one)
+    return _both_summaries(*_slopes_and_differences(spark, tables_dir), one)
 
 
 def five_number_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimum, quartiles and maximum of the slopes and of the differences."""
-    clean = _clean(spark, tables_dir)
 
     def one(values: DataFrame, col: str, measure: str) -> DataFrame:
         return C.value_summary(values, col).select(
             F.lit(measure).alias("measure"), "n", "vmin", "q1", "q2", "q3", "vmax"
         )
 
-    return _both_summaries(C.station_trend(clean), C.period_difference(C.label_periods(clean)), one)
+    return _both_summaries(*_slopes_and_differences(spark, tables_dir), one)
 
 
 SUMMARY_SCHEMA = ", ".join(
@@ -245,14 +248,15 @@ class ClimateReport:
 def climate_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 5) -> ClimateReport:
     """Run the climate job and write its top-k lists and summary as CSV into ``output_dir``.
 
-    Without ``output_dir`` a fresh folder under the shared folder is used. Clean
-    rows are materialised once (checkpointed in the shared folder) because the
-    slopes, the decade means and the row count all read them.
+    Without ``output_dir`` a fresh folder under the shared folder is used. The
+    clean rows are scanned once into a per-series summary (count, slope, decade
+    means); that small table is checkpointed in the shared folder and the slopes,
+    differences and clean row count are all read from it.
     """
-    clean = checkpointed(_clean(spark, tables_dir))
-    slopes = C.station_trend(clean)
-    diffs = C.period_difference(C.label_periods(clean))
-    n_clean = clean.agg(F.count(F.lit(1))).scalar()
+    summary_rows = checkpointed(C.series_summary(_clean(spark, tables_dir)))
+    slopes = C.slopes_of(summary_rows)
+    diffs = C.differences_of(summary_rows)
+    n_clean = summary_rows.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint")).scalar()
     summary = _summary_row(n_clean, slopes, diffs)
     top_slopes = C.ranked_top_k(slopes, "beta", k)
     top_diffs = C.ranked_top_k(diffs, "tavgdiff", k)
