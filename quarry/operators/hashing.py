@@ -43,29 +43,52 @@ def bucket_numbers(keys: DataFrame, seed: int, m: int, key_col: str = "key") ->
     return keys.select(register_index(murmur3_32(key_col, seed), m).alias("bucket"))
 
 
-def bucket_histogram(spark: SparkSession, buckets: DataFrame, m: int) -> DataFrame:
-    """``hash_value, frequency`` for every bucket 0..m-1, empty buckets as 0."""
-    counts = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("frequency"))
-    # The bucket range has exactly m rows, a size fixed by the parameter.
+def bucket_counts(buckets: DataFrame) -> DataFrame:
+    """Non-empty buckets and their key counts: ``bucket, frequency`` (at most min(n, m) rows)."""
+    return buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("frequency"))
+
+
+def bucket_histogram(spark: SparkSession, counts: DataFrame, m: int) -> DataFrame:
+    """``hash_value, frequency`` for every bucket 0..m-1, empty buckets as 0.
+
+    The zero rows come from a range of exactly m buckets added to the counts and
+    summed, so no join (and no filter inferred from one) touches the key scan.
+    """
+    zeros = spark.range(m).select(F.col("id").alias("bucket"), F.lit(0).cast("bigint").alias("frequency"))
     return (
-        spark.range(m)
-        .withColumnRenamed("id", "hash_value")
-        .join(counts, F.col("hash_value") == F.col("bucket"), "left")
-        .select("hash_value", F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"))
+        counts.select("bucket", "frequency")
+        .unionByName(zeros)
+        .groupBy(F.col("bucket").alias("hash_value"))
+        .agg(F.sum("frequency").cast("bigint").alias("frequency"))
     )
 
 
-def bucket_stats(buckets: DataFrame, m: int) -> DataFrame:
-    """One row: ``n_keys``, mean and population deviation of bucket numbers, ``mean_frequency``."""
-    return buckets.agg(
-        F.count(F.lit(1)).alias("n_keys"),
-        F.avg("bucket").alias("bucket_mean"),
-        F.stddev_pop("bucket").alias("bucket_std"),
+def bucket_stats(counts: DataFrame, m: int) -> DataFrame:
+    """One row from bucket counts: ``n_keys``, mean and population deviation of the bucket numbers
+    of all keys (null without keys), ``mean_frequency`` = n_keys / m.
+
+    Computed in two passes over the (small) counts: the mean, then the squared
+    deviations weighted by frequency.
+    """
+    b = F.col("bucket").cast("double")
+    f = F.col("frequency")
+    totals = counts.agg(
+        F.coalesce(F.sum(f), F.lit(0)).cast("bigint").alias("n"),
+        (F.sum(b * f) / F.sum(f)).alias("mean"),
+    ).select(F.struct("n", "mean")).scalar()
+    n, mean = totals.getField("n"), totals.getField("mean")
+    return counts.agg(
+        n.alias("n_keys"),
+        mean.alias("bucket_mean"),
+        F.sqrt(F.sum(f * (b - mean) * (b - mean)) / n).alias("bucket_std"),
     ).withColumn("mean_frequency", F.col("n_keys") / F.lit(float(m)))
 
 
 def collision_stats(histogram: DataFrame, m: int) -> DataFrame:
-    """One row: colliding pairs Σf(f-1)/2, all pairs n(n-1)/2 (exact decimals), their ratio, and 1/m."""
+    """One row: colliding pairs Σf(f-1)/2, all pairs n(n-1)/2 (exact decimals), their ratio, and 1/m.
+
+    Works on the full histogram or on the non-empty bucket counts alike.
+    """
     f = F.col("frequency").cast("decimal(38,0)")
     agg = histogram.agg(
         F.coalesce(F.sum(f * (f - 1) / 2), F.lit(0)).cast("decimal(38,0)").alias("colliding_pairs"),

@@ -37,29 +37,29 @@ def hll_index_rank(spark: SparkSession, tables_dir: str, seed: int = RANK_SEED,
     return H.index_rank(read_keys(spark, tables_dir), seed, m).select("line_no", "j", "r_sketch", "r_whole")
 
 
-def _buckets(spark: SparkSession, tables_dir: str, seed: int, m: int) -> DataFrame:
-    return H.bucket_numbers(read_keys(spark, tables_dir), seed, m)
+def _counts(spark: SparkSession, tables_dir: str, seed: int, m: int) -> DataFrame:
+    return H.bucket_counts(H.bucket_numbers(read_keys(spark, tables_dir), seed, m))
 
 
 def hash_bucket_histogram(
     spark: SparkSession, tables_dir: str, seed: int = UNIFORMITY_SEED, m: int = UNIFORMITY_M
 ) -> DataFrame:
     """Keys per bucket, empty buckets included."""
-    return H.bucket_histogram(spark, _buckets(spark, tables_dir, seed, m), m)
+    return H.bucket_histogram(spark, _counts(spark, tables_dir, seed, m), m)
 
 
 def hash_bucket_stats(
     spark: SparkSession, tables_dir: str, seed: int = UNIFORMITY_SEED, m: int = UNIFORMITY_M
 ) -> DataFrame:
     """Key count, bucket-number mean and deviation, mean keys per bucket."""
-    return H.bucket_stats(_buckets(spark, tables_dir, seed, m), m)
+    return H.bucket_stats(_counts(spark, tables_dir, seed, m), m)
 
 
 def hash_collision_stats(
     spark: SparkSession, tables_dir: str, seed: int = UNIFORMITY_SEED, m: int = UNIFORMITY_M
 ) -> DataFrame:
     """Colliding pairs against all pairs and the ideal rate."""
-    return H.collision_stats(hash_bucket_histogram(spark, tables_dir, seed, m), m)
+    return H.collision_stats(_counts(spark, tables_dir, seed, m), m)
 
 
 @dataclass
@@ -77,15 +77,16 @@ def hash_uniformity_job(
 ) -> UniformityReport:
     """Histogram, bucket statistics and collision rate; writes the histogram as CSV.
 
-    The histogram (``m`` rows) is written first and read back; the statistics are
-    computed from it and from the bucket numbers, then repeated on every row.
+    Keys are hashed once: the histogram (``m`` rows) is written and read back,
+    and the statistics and collision counts are computed from it, then repeated
+    on every row.
     """
-    buckets = _buckets(spark, tables_dir, seed, m)
-    histogram = H.bucket_histogram(spark, buckets, m)
+    histogram = H.bucket_histogram(spark, _counts(spark, tables_dir, seed, m), m)
     out = output_dir or fresh_dir(spark, "hash-uniformity")
     path = write_result_csv(histogram, f"{out}/histogram")
     written = read_result_csv(spark, path, "hash_value bigint, frequency bigint")
-    stats = H.bucket_stats(buckets, m)
+    counts = written.select(F.col("hash_value").alias("bucket"), "frequency")
+    stats = H.bucket_stats(counts, m)
     collisions = H.collision_stats(written, m)
     s = stats.select(F.struct(*stats.columns)).scalar()
     c = collisions.select(F.struct(*collisions.columns)).scalar()

@@ -98,13 +98,16 @@ def test_index_and_ranks(spark):
 
 def test_bucket_histogram_stats_and_collisions(spark):
     buckets = spark.createDataFrame([(0,), (0,), (0,), (2,)], "bucket bigint")
-    hist = H.bucket_histogram(spark, buckets, 4)
+    counts = H.bucket_counts(buckets)
+    hist = H.bucket_histogram(spark, counts, 4)
     assert [tuple(r) for r in hist.orderBy("hash_value").collect()] == [(0, 3), (1, 0), (2, 1), (3, 0)]
-    stats = H.bucket_stats(buckets, 4).first()
+    stats = H.bucket_stats(counts, 4).first()
     assert stats["n_keys"] == 4 and stats["bucket_mean"] == 0.5 and stats["mean_frequency"] == 1.0
     assert math.isclose(stats["bucket_std"], math.sqrt(0.75))
     col = H.collision_stats(hist, 4).first()
     assert (int(col["colliding_pairs"]), int(col["all_pairs"]), col["collision_prob"], col["ideal_prob"]) == (3, 6, 0.5, 0.25)
+    empty = H.bucket_stats(H.bucket_counts(spark.createDataFrame([], "bucket bigint")), 4).first()
+    assert (empty["n_keys"], empty["bucket_mean"], empty["bucket_std"], empty["mean_frequency"]) == (0, None, None, 0.0)
 
 
 def test_collisions_without_pairs(spark):
