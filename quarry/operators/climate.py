@@ -116,6 +116,15 @@ def station_trend(clean: DataFrame) -> DataFrame:
     return slopes.filter((F.col("_n") >= 2) & F.col("beta").isNotNull()).select(*SERIES, "beta")
 
 
+def period_trend(labelled_with_jdn: DataFrame) -> DataFrame:
+    """Least-squares slope per series and period; needs two rows and two distinct days."""
+    slopes = labelled_with_jdn.groupBy(*SERIES, "period").agg(
+        F.regr_slope(F.col("tavg"), F.col("jdn").cast("double")).alias("beta"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    return slopes.filter((F.col("_n") >= 2) & F.col("beta").isNotNull()).select(*SERIES, "period", "beta")
+
+
 def series_summary(
     clean: DataFrame, early: tuple[str, int, int] = DEFAULT_PERIODS[0], late: tuple[str, int, int] = DEFAULT_PERIODS[1]
 ) -> DataFrame:

@@ -106,3 +106,17 @@ def collision_stats(histogram: DataFrame, m: int) -> DataFrame:
         .alias("collision_prob"),
         F.lit(1.0 / m).alias("ideal_prob"),
     )
+
+
+def chi_square(histogram: DataFrame, m: int) -> DataFrame:
+    """One row: ``n_keys``, ``m``, Pearson's chi-square of the m-bucket histogram against a
+    uniform spread (null without keys) and its degrees of freedom m - 1."""
+    f = F.col("frequency").cast("double")
+    n = histogram.agg(F.coalesce(F.sum("frequency"), F.lit(0)).cast("bigint")).scalar()
+    expected = n.cast("double") / F.lit(float(m))
+    return histogram.agg(
+        n.alias("n_keys"),
+        F.lit(int(m)).cast("bigint").alias("m"),
+        F.when(n > 0, F.sum((f - expected) * (f - expected) / expected)).alias("chi_square"),
+        F.lit(int(m) - 1).cast("bigint").alias("dof"),
+    )

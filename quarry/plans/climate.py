@@ -80,6 +80,12 @@ STATION_TREND_SQL = (
     f"FROM ({CLEAN_OBSERVATIONS_SQL}) GROUP BY station, station_name "
     "HAVING count(*) >= 2 AND count(DISTINCT jdn) >= 2"
 )
+STATION_TREND_BY_PERIOD_SQL = (
+    "SELECT station, station_name, period, regr_slope(tavg, jdn) AS beta FROM ("
+    "SELECT *, CASE WHEN year BETWEEN 1910 AND 1919 THEN '1910s' ELSE '2010s' END AS period "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE year BETWEEN 1910 AND 1919 OR year BETWEEN 2010 AND 2019) "
+    "GROUP BY station, station_name, period HAVING count(*) >= 2 AND count(DISTINCT jdn) >= 2"
+)
 STATION_SERIES_STATS_SQL = (
     "SELECT station, station_name, count(*)::BIGINT AS n_rows, count(DISTINCT obs)::BIGINT AS n_days, "
     "min(obs) AS first_obs, max(obs) AS last_obs, avg(tavg) AS tavg_mean "
@@ -179,6 +185,16 @@ def station_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.station_trend(_clean(spark, tables_dir))
 
 
+def station_trend_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature slope of each station series within the 1910s and within the 2010s."""
+    clean = _clean(spark, tables_dir)
+    labelled = clean.filter(F.col("year").between(1910, 2019)).withColumn(
+        "period",
+        F.when(F.col("year").between(1910, 1919), "1910s").when(F.col("year").between(2010, 2019), "2010s"),
+    ).filter(F.col("period").isNotNull())
+    return C.period_trend(labelled)
+
+
 def station_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage of each clean series."""
     return C.series_stats(_clean(spark, tables_dir))

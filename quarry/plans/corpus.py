@@ -59,6 +59,10 @@ SCAN_TEXT_CORPUS_SQL = (
     "SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS text, count(*)::BIGINT AS n_lines "
     f"FROM ({CORPUS_LINES_SQL}) GROUP BY path"
 )
+WORD_LENGTH_DISTRIBUTION_SQL = (
+    "SELECT dataset, CAST(length(word) AS INT) AS length, sum(count)::BIGINT AS n_tokens, count(*)::BIGINT AS n_words "
+    f"FROM ({WORD_COUNT_BY_DATASET_SQL}) GROUP BY dataset, length(word)"
+)
 CORPUS_INGEST_SQL = f"SELECT path, line_no, line FROM ({CORPUS_LINES_SQL})"
 WORD_COUNT_REPORT_SQL = (
     "SELECT word, count, "
@@ -125,6 +129,14 @@ def top_words_by_dataset(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     )
 
 
+def word_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset and token length in code points: token occurrences and distinct tokens."""
+    counts = word_count_by_dataset(spark, tables_dir)
+    return counts.groupBy("dataset", F.length("word").alias("length")).agg(
+        F.sum("count").cast("bigint").alias("n_tokens"), F.count(F.lit(1)).alias("n_words")
+    )
+
+
 def distinct_words_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct tokens per dataset."""
     counts = word_count_by_dataset(spark, tables_dir)

@@ -55,6 +55,13 @@ def hash_bucket_stats(
     return H.bucket_stats(_counts(spark, tables_dir, seed, m), m)
 
 
+def hash_bucket_chi_square(
+    spark: SparkSession, tables_dir: str, seed: int = UNIFORMITY_SEED, m: int = UNIFORMITY_M
+) -> DataFrame:
+    """Chi-square test statistic of the bucket histogram against a uniform spread."""
+    return H.chi_square(hash_bucket_histogram(spark, tables_dir, seed, m), m)
+
+
 def hash_collision_stats(
     spark: SparkSession, tables_dir: str, seed: int = UNIFORMITY_SEED, m: int = UNIFORMITY_M
 ) -> DataFrame:

@@ -122,3 +122,14 @@ def test_vector_report(spark, tables):
         assert (r["key"], r["seed"], r["hash"], r["hex"], r["j"]) == (key, seed, h, f"0x{h:08x}", h % 128)
         assert r["rank_whole"] == (0 if h == 0 else 33 - h.bit_length())
         assert r["rank_sketch"] == (0 if h >> 7 == 0 else 26 - (h >> 7).bit_length())
+
+
+def test_chi_square(spark, tables):
+    ks = keys(tables)
+    freq = Counter(murmur3_reference(k.encode("utf-8"), 0xEE418B6C) % 128 for k in ks.values())
+    n = len(ks)
+    e = n / 128
+    chi = sum((freq.get(b, 0) - e) ** 2 / e for b in range(128))
+    row = hashing.hash_bucket_chi_square(spark, tables).first()
+    assert (row["n_keys"], row["m"], row["dof"]) == (n, 128, 127)
+    assert abs(row["chi_square"] - chi) < 1e-9 * max(1.0, chi)
