@@ -153,8 +153,18 @@ def seed_sweep(
     m: int = DEFAULT_M,
 ) -> DataFrame:
     """One rounded estimate per seed index: ``idx, seed (hex), estimate``; all seeds in one query."""
+    return sweep_of(spark, dataset_words(spark, tables_dir, dataset), base, n_seeds, m)
+
+
+def dataset_words(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """Distinct words of one dataset (``word``)."""
     words = _words(spark, tables_dir, keep=("dataset",)).filter(F.col("dataset") == dataset)
-    regs = L.seed_sweep_registers(words, base, n_seeds, m)
+    return words.select("word").dropDuplicates(["word"])
+
+
+def sweep_of(spark: SparkSession, vocab: DataFrame, base: int, n_seeds: int, m: int) -> DataFrame:
+    """Seed sweep over a table of words (duplicates allowed)."""
+    regs = L.seed_sweep_registers(vocab, base, n_seeds, m)
     est = L.estimate(regs, m, by=("idx",))
     # Seeds whose sketch is empty (no words) still get a row, with estimate 0.0.
     idx = spark.range(n_seeds).select(F.col("id").cast("int").alias("idx"))
@@ -201,8 +211,9 @@ def error_summary(sweep: DataFrame, true_n: F.Column, m: int) -> DataFrame:
 
 def hll_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spread of the 1000 seed estimates against the exact count."""
-    sweep = checkpointed(seed_sweep(spark, tables_dir))
-    return error_summary(sweep, true_distinct(spark, tables_dir, STUDY_DATASET), DEFAULT_M)
+    vocab = checkpointed(dataset_words(spark, tables_dir, STUDY_DATASET))
+    sweep = checkpointed(sweep_of(spark, vocab, STUDY_SEED, STUDY_SEEDS, DEFAULT_M))
+    return error_summary(sweep, vocab.agg(F.count(F.lit(1))).scalar(), DEFAULT_M)
 
 
 def histogram(spark: SparkSession, values: DataFrame, col: str = "estimate", bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -261,11 +272,13 @@ def seed_study_job(
 ) -> SeedStudy:
     """Sweep, summary and histogram of one dataset; each written as CSV into ``output_dir``.
 
-    The sweep is computed once and checkpointed in the shared folder, since the
-    summary, the histogram and the per-seed rows all read it.
+    The dataset's distinct words and the sweep are each computed once and
+    checkpointed in the shared folder: the words feed both the sweep and the exact
+    count, and the summary, histogram and per-seed rows all read the sweep.
     """
-    sweep = checkpointed(seed_sweep(spark, tables_dir, dataset, base, n_seeds, m))
-    summary = error_summary(sweep, true_distinct(spark, tables_dir, dataset), m)
+    vocab = checkpointed(dataset_words(spark, tables_dir, dataset))
+    sweep = checkpointed(sweep_of(spark, vocab, base, n_seeds, m))
+    summary = error_summary(sweep, vocab.agg(F.count(F.lit(1))).scalar(), m)
     hist = histogram(spark, sweep)
     s = summary.select(F.struct(*summary.columns)).scalar()
     rows = sweep.select(
