@@ -120,19 +120,26 @@ def top_words_stream_job(
 ) -> DataFrame:
     """Keep the current top ``k`` words; every batch writes its top list, the last one is returned.
 
-    The running counts are a streaming aggregation; in complete mode Spark keeps
-    them in its state store and each batch ranks the current totals.
+    Running counts are a streaming aggregation in update mode. Counts only grow,
+    so a word outside the previous top list can only enter it if this batch
+    updated it: each batch ranks the previous top list together with the updated
+    words, which costs the size of the batch, not of the vocabulary.
     """
     run = StreamRun(state_dir or fresh_dir(spark, "top-words-stream"))
     lines = corpus_lines(read_stream(spark, source, files_per_batch))
     counts = W.count_words(W.words(lines))
     out = run.output("top")
+    schema = "word string, count bigint"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        _write_batch(W.top_words(df, k), out, batch_id)
+        previous = _read_outputs(spark, out, schema).filter(F.col("batch") < batch_id)
+        last = previous.agg(F.max("batch")).scalar()
+        carried = previous.filter(F.col("batch") == last).select("word", "count")
+        candidates = df.select("word", "count").unionByName(carried).groupBy("word").agg(F.max("count").alias("count"))
+        _write_batch(W.top_words(candidates, k), out, batch_id)
 
-    _run(counts, run, "complete", on_batch)
-    tops = _read_outputs(spark, out, "word string, count bigint")
+    _run(counts, run, "update", on_batch)
+    tops = _read_outputs(spark, out, schema)
     last = tops.agg(F.max("batch")).scalar()
     return tops.filter(F.col("batch") == last).select("word", "count")
 

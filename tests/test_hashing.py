@@ -11,7 +11,7 @@ from quarry.functions.murmur_batch import murmur3_batch
 from quarry.operators import hashing as H
 
 
-def murmur3_reference(data: bytes, seed: int) -> int:
+def plain_murmur3(data: bytes, seed: int) -> int:
     """Plain-Python MurmurHash3 x86 32-bit, the brute-force check for the column expression."""
     mask = 0xFFFFFFFF
     h = seed & mask
@@ -60,17 +60,17 @@ def test_known_vectors(spark):
 
 def test_seed_taken_mod_2_32(spark):
     df = spark.createDataFrame([("lanterfell", (1 << 32) + 1)], "key string, seed bigint")
-    assert df.select(murmur3_32("key", F.col("seed"))).first()[0] == murmur3_reference(b"lanterfell", 1)
+    assert df.select(murmur3_32("key", F.col("seed"))).first()[0] == plain_murmur3(b"lanterfell", 1)
 
 
 # Made-up keys for the test: random text, including multi-byte, emoji and control characters.
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(max_size=40), min_size=1, max_size=30), st.integers(0, (1 << 32) - 1))
-def test_matches_reference_on_random_text(spark, keys, seed):
+def test_matches_plain_python_on_random_text(spark, keys, seed):
     keys = [k.encode("utf-8", "surrogatepass").decode("utf-8", "ignore") for k in keys]
     df = spark.createDataFrame([(k,) for k in keys], "key string")
     got = [r[0] for r in df.select(murmur3_32("key", seed)).collect()]
-    assert got == [murmur3_reference(k.encode("utf-8"), seed) for k in keys]
+    assert got == [plain_murmur3(k.encode("utf-8"), seed) for k in keys]
     batch = murmur3_batch(pa.array(keys), seed)
     assert [int(x) for x in batch] == got
 
@@ -130,6 +130,6 @@ def test_key_file_hash_report_columns(spark, data_dir):
 
     rows = hashing.hash_keys(spark, f"{data_dir}/sf0.001").limit(50).collect()
     for r in rows:
-        assert r["hash"] == murmur3_reference(r["key"].encode("utf-8"), 0)
+        assert r["hash"] == plain_murmur3(r["key"].encode("utf-8"), 0)
         assert r["hex"] == f"0x{r['hash']:08x}"
     assert np.all([0 <= r["hash"] < (1 << 32) for r in rows])

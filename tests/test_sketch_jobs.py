@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarry.plans import hashing, sketches
-from tests.test_hashing import murmur3_reference
+from tests.test_hashing import plain_murmur3
 
 
 def corpus_words(tables):
@@ -28,7 +28,7 @@ def hll(words, seed, m):
     log2m = m.bit_length() - 1
     regs = {}
     for w in words:
-        h = murmur3_reference(w.encode("utf-8"), seed)
+        h = plain_murmur3(w.encode("utf-8"), seed)
         j, rest = h & (m - 1), h >> log2m
         r = 0 if rest == 0 else (32 - log2m) - rest.bit_length() + 1
         regs[j] = max(regs.get(j, 0), r)
@@ -83,12 +83,12 @@ def test_hash_sum_of_distinct_words(spark, tables):
     words = set().union(*corpus_words(tables).values())
     row = hashing.distinct_word_hash_sum(spark, tables).first()
     assert row["n_words"] == len(words)
-    assert int(row["hash_sum"]) == sum(murmur3_reference(w.encode("utf-8"), 0x9747B28C) for w in words)
+    assert int(row["hash_sum"]) == sum(plain_murmur3(w.encode("utf-8"), 0x9747B28C) for w in words)
 
 
 def test_uniformity_report(spark, tables):
     ks = keys(tables)
-    buckets = [murmur3_reference(k.encode("utf-8"), 0xEE418B6C) % 128 for k in ks.values()]
+    buckets = [plain_murmur3(k.encode("utf-8"), 0xEE418B6C) % 128 for k in ks.values()]
     freq = Counter(buckets)
     rows = {r["hash_value"]: r for r in hashing.hash_uniformity_report(spark, tables).collect()}
     assert len(rows) == 128
@@ -106,7 +106,7 @@ def test_uniformity_report(spark, tables):
 def test_index_rank(spark, tables):
     ks = keys(tables)
     for r in hashing.hll_index_rank(spark, tables).collect():
-        h = murmur3_reference(ks[r["line_no"]].encode("utf-8"), 0x9747B28C)
+        h = plain_murmur3(ks[r["line_no"]].encode("utf-8"), 0x9747B28C)
         rest = h >> 10
         assert r["j"] == h % 1024
         assert r["r_sketch"] == (0 if rest == 0 else 22 - rest.bit_length() + 1)
@@ -117,7 +117,7 @@ def test_vector_report(spark, tables):
     t = pq.read_table(f"{tables}/hash_cases.parquet").to_pydict()
     rows = {r["label"]: r for r in hashing.hash_vector_report(spark, tables).collect()}
     for label, key, seed in zip(t["label"], t["key"], t["seed"]):
-        h = murmur3_reference(key.encode("utf-8"), seed)
+        h = plain_murmur3(key.encode("utf-8"), seed)
         r = rows[label]
         assert (r["key"], r["seed"], r["hash"], r["hex"], r["j"]) == (key, seed, h, f"0x{h:08x}", h % 128)
         assert r["rank_whole"] == (0 if h == 0 else 33 - h.bit_length())
@@ -126,7 +126,7 @@ def test_vector_report(spark, tables):
 
 def test_chi_square(spark, tables):
     ks = keys(tables)
-    freq = Counter(murmur3_reference(k.encode("utf-8"), 0xEE418B6C) % 128 for k in ks.values())
+    freq = Counter(plain_murmur3(k.encode("utf-8"), 0xEE418B6C) % 128 for k in ks.values())
     n = len(ks)
     e = n / 128
     chi = sum((freq.get(b, 0) - e) ** 2 / e for b in range(128))

@@ -85,3 +85,11 @@ def test_ingest_text_tree(spark, workdir):
     with open(f"{root}/small/w.txt", "w") as f:
         f.write("five")
     assert ingest_text_tree(spark, root, table).count() == 5
+
+
+def test_top_words_stream_over_several_batches(spark, data_dir, workdir):
+    src = f"{workdir}/src"
+    lines = split_into_files(spark, data_dir, src, 5)
+    got = {r["word"]: r["count"] for r in streams.top_words_stream_job(spark, src, 10, files_per_batch=1).collect()}
+    expected = {r["word"]: r["count"] for r in W.top_words(W.count_words(W.words(corpus_lines(lines))), 10).collect()}
+    assert got == expected
