@@ -54,6 +54,27 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def count_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """Number of '.txt' files under ``root`` per top-level folder (dataset), without reading them.
+
+    The binary-file source lists the files; only their paths are selected, so
+    file contents are never read. Like Spark's other file sources it gives no row
+    for an empty file, so empty files are not counted.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*" + CORPUS_SUFFIX)
+        .load(root)
+        .select("path")
+    )
+    prefix = root.rstrip("/").removeprefix("file:") + "/"
+    rel = F.substring(F.regexp_replace("path", "^file:", ""), len(prefix) + 1, 1 << 30)
+    return files.select(first_path_segment(rel).alias("dataset")).groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n_files")
+    )
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 

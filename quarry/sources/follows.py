@@ -52,3 +52,29 @@ def follow_quarantine(lines: DataFrame) -> DataFrame:
         .filter(~F.coalesce(F.col("_ok"), F.lit(False)))
         .select("file_name", "line_no", "line")
     )
+
+
+def comma_separated_degrees(lines: DataFrame) -> DataFrame:
+    """Out-degree per line in the comma-only reading: ``file_name, line_no, user_id, degree``.
+
+    The list after the first ':' is split at commas only and its non-blank pieces
+    are counted without being parsed, so ``1: 2 3`` has degree 1. Lines without a
+    ':' or with an unparseable user id are left out (they are quarantined by
+    :func:`follow_quarantine`).
+    """
+    line = F.col("line")
+    after = F.substring(line, F.instr(line, ":") + 1, F.lit(1 << 30))
+    pieces = F.filter(F.split(after, ",", -1), lambda p: ~is_blank(p))
+    user = tokens(F.substring_index(line, ":", 1))
+    return (
+        lines.filter(~is_blank(line) & (F.instr(line, ":") > 0))
+        .withColumn("_u", user)
+        .filter((F.size("_u") == 1) & F.get(F.col("_u"), 0).rlike(ASCII_INT_PATTERN))
+        .select(
+            "file_name",
+            "line_no",
+            F.get(F.col("_u"), 0).try_cast("bigint").alias("user_id"),
+            F.size(pieces).cast("bigint").alias("degree"),
+        )
+        .filter(F.col("user_id").isNotNull())
+    )

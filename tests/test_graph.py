@@ -1,5 +1,5 @@
 from quarry.operators import graph as G
-from quarry.sources.follows import follow_quarantine, parse_follow_lines
+from quarry.sources.follows import comma_separated_degrees, follow_quarantine, parse_follow_lines
 
 
 def lines(spark, texts):
@@ -40,3 +40,9 @@ def test_empty_graph_summary(spark):
 def test_ties_go_to_smaller_id_even_for_negative_ids(spark):
     degrees = spark.createDataFrame([(5, 2), (-7, 2), (3, 1)], "user_id bigint, degree bigint")
     assert G.max_degree_user(degrees, "out").first()["user_id"] == -7
+
+
+def test_comma_only_reading(spark):
+    df = lines(spark, ["1: 2 3", "2: 3,3", "4:", "5: 6, ,7", "x: 1", "   "])
+    got = {r["user_id"]: r["degree"] for r in comma_separated_degrees(df).collect()}
+    assert got == {1: 1, 2: 2, 4: 0, 5: 2}

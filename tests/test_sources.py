@@ -1,6 +1,6 @@
 import os
 
-from quarry.sources.corpus import read_text_files, whole_files
+from quarry.sources.corpus import count_text_files, read_text_files, whole_files
 from quarry.sources.csv_sink import read_result_csv, write_result_csv
 
 
@@ -23,3 +23,15 @@ def test_text_files_selected_by_suffix_at_any_depth(spark, workdir):
     assert sorted(tuple(r) for r in lines.collect()) == [("sub/y.txt", 1, "d"), ("x.txt", 1, "a b"), ("x.txt", 2, "c")]
     files = {r["path"]: (r["text"], r["n_lines"]) for r in whole_files(lines).collect()}
     assert files == {"x.txt": ("a b\nc", 2), "sub/y.txt": ("d", 1)}
+
+
+def test_file_count_without_reading(spark, workdir):
+    root = f"{workdir}/tree"
+    os.makedirs(f"{root}/tiny/a")
+    os.makedirs(f"{root}/big")
+    for name in ["tiny/x.txt", "tiny/a/y.txt", "tiny/empty.txt", "big/z.txt", "big/n.TXT", "big/w.md"]:
+        with open(f"{root}/{name}", "w") as f:
+            f.write("" if "empty" in name else "text")
+    got = {r["dataset"]: r["n_files"] for r in count_text_files(spark, root).collect()}
+    # The empty file gives no row in Spark's file sources and is not counted.
+    assert got == {"tiny": 2, "big": 1}
