@@ -32,9 +32,6 @@ H_ADD = 0xE6546B64
 FMIX1 = 0x85EBCA6B
 FMIX2 = 0xC2B2AE35
 
-BLOCKS_TYPE = "struct<k:array<bigint>,tail:bigint,n:bigint>"
-
-
 def _signed32(value: int) -> int:
     return value - (1 << 32) if value >= (1 << 31) else value
 

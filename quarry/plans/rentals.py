@@ -7,7 +7,6 @@ grouped aggregates over at most one row per hour or day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import rentals as R
 from quarry.sources.rentals import read_rentals

@@ -181,12 +181,6 @@ def hll_seed_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seed_sweep(spark, tables_dir)
 
 
-def true_distinct(spark: SparkSession, tables_dir: str, dataset: str) -> F.Column:
-    """Exact distinct words of ``dataset`` as a scalar subquery column."""
-    words = _words(spark, tables_dir, keep=("dataset",)).filter(F.col("dataset") == dataset)
-    return words.select("word").distinct().agg(F.count(F.lit(1))).scalar()
-
-
 def error_summary(sweep: DataFrame, true_n: F.Column, m: int) -> DataFrame:
     """Count, mean and deviation of the estimates and their share inside 1, 2, 3 sigma bands."""
     sig = L.sigma(m)

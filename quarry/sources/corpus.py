@@ -44,8 +44,8 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
         .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.regexp_replace("file_path", "^file:", ""), "^" + _quote(prefix), "")
+    prefix = root.rstrip("/").removeprefix("file:") + "/"
+    rel = F.substring(F.regexp_replace("file_path", "^file:", ""), len(prefix) + 1, 1 << 30)
     # A trailing LF ends the last line; it does not start a new, empty one.
     body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
@@ -75,10 +75,6 @@ def count_text_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
-
-
 def whole_files(lines: DataFrame) -> DataFrame:
     """One row per corpus file: its lines in ``line_no`` order joined with LF, and the line count.
 

@@ -1,7 +1,3 @@
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from quarry.functions.parsing import julian_day, parse_date, parse_double
 from quarry.operators import climate as C
 
