@@ -47,15 +47,15 @@ def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     A file stream watches a folder, here with all its subfolders; a single-file
     table is read by watching its folder with a filter on its file name.
     """
-    schema = spark.read.option("recursiveFileLookup", True).parquet(path).schema
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    table = spark.read.option("recursiveFileLookup", True).parquet(path)
+    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isFile():
-        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    files = table.inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        parent = path.rstrip("/").rsplit("/", 1)[0]
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 

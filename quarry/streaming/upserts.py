@@ -1,12 +1,12 @@
 """Incremental updates of stored aggregate tables: word counts and HyperLogLog registers.
 
-A stored table is a folder of versions ``v=<n>``. Each version is written by one
-Spark job and holds the aggregate rows together with the ids of the batches
-already folded in; a version only counts once Spark has committed it (its
-``_SUCCESS`` marker exists), so an update is all or nothing. Applying a batch
-whose id is already recorded changes nothing, so retries never double-count.
-Two writers racing for the same version fail on the existing folder instead of
-overwriting each other.
+A stored table is a folder with two parts, both written by Spark jobs:
+``data/v=<n>`` holds version n of the aggregate rows and ``commits/v=<n>`` one
+commit row listing the batch ids folded in so far. A version becomes current only
+when its commit row is written, after its data, so an update is all or nothing.
+Applying a batch whose id is already committed changes nothing, so retries never
+double-count. Two writers racing for the same version fail on the existing folder
+instead of overwriting each other.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+COMMIT_SCHEMA = "batches array<string>, v int"
+
 
 class VersionedAggregate:
     """A stored aggregate ``(*keys, value)`` whose batches are combined by ``sum`` or ``max``.
@@ -32,53 +34,44 @@ class VersionedAggregate:
         self.value_type = value_type
         self.combine = combine
         key_schema = ", ".join(f"{k} {t}" for k, t in self.key_types.items())
-        self.schema = f"kind string, {key_schema}, {value} {value_type}, batch_id string"
-
-    # -- versions --------------------------------------------------------------------------
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        self.schema = f"{key_schema}, {value} {value_type}"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def _current(self) -> tuple[int | None, set[str]]:
+        commits = self._commits()
+        if commits is None:
+            return None, set()
+        row = commits.orderBy(F.desc("v")).limit(1).collect()
+        if not row:
+            return None, set()
+        return row[0]["v"], set(row[0]["batches"])
 
     def current_version(self) -> int | None:
         """Highest committed version, or None for an empty store."""
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return None
-        best = None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                n = int(name[2:])
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/_SUCCESS")):
-                    best = n if best is None or n > best else best
-        return best
-
-    def _read(self, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={version}")
+        return self._current()[0]
 
     def table(self) -> DataFrame:
         """Current aggregate rows."""
         v = self.current_version()
         if v is None:
-            return self.spark.createDataFrame([], self.schema).select(*self.keys, self.value)
-        return self._read(v).filter(F.col("kind") == "row").select(*self.keys, self.value)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/v={v}")
 
     def applied(self) -> set[str]:
-        v = self.current_version()
-        if v is None:
-            return set()
-        rows = self._read(v).filter(F.col("kind") == "batch").select("batch_id").collect()
-        return {r["batch_id"] for r in rows}
-
-    # -- updates ---------------------------------------------------------------------------
+        """Ids of the batches folded into the current version."""
+        return self._current()[1]
 
     def apply(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Fold ``batch`` (rows ``*keys, value``) into the store unless ``batch_id`` was applied."""
-        v = self.current_version()
-        if batch_id in self.applied():
+        v, done = self._current()
+        if batch_id in done:
             return self.table()
         agg = F.sum if self.combine == "sum" else F.max
         merged = (
@@ -87,16 +80,10 @@ class VersionedAggregate:
             .groupBy(*self.keys)
             .agg(agg(self.value).cast(self.value_type).alias(self.value))
         )
-        rows = merged.select(F.lit("row").alias("kind"), *self.keys, self.value, F.lit(None).cast("string").alias("batch_id"))
-        done = sorted(self.applied() | {batch_id})
-        marks = self.spark.createDataFrame([(b,) for b in done], "batch_id string").select(
-            F.lit("batch").alias("kind"),
-            *[F.lit(None).cast(t).alias(k) for k, t in self.key_types.items()],
-            F.lit(None).cast(self.value_type).alias(self.value),
-            "batch_id",
-        )
         nxt = 0 if v is None else v + 1
-        rows.unionByName(marks).write.mode("errorifexists").parquet(f"{self.root}/v={nxt}")
+        merged.write.mode("errorifexists").parquet(f"{self.root}/data/v={nxt}")
+        commit = self.spark.createDataFrame([(sorted(done | {batch_id}),)], "batches array<string>")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/v={nxt}")
         return self.table()
 
 
