@@ -69,3 +69,9 @@ def test_csv_quoting_and_quarantine(spark):
         5: ("Lyra", "", 4, " Lyra"),
     }
     assert sorted(r["line_no"] for r in planet_quarantine(df).collect()) == [6, 7, 8, 9]
+
+
+def test_empty_first_field_keeps_every_field(spark):
+    df = planet_lines(spark, [",Alpha,b,1,1,7,2000", ",,,,,3"])
+    got = {r["line_no"]: (r["constellation"], r["star"], r["mineral_value"]) for r in parse_planet_lines(df).collect()}
+    assert got == {1: ("", "Alpha", 7), 2: ("", "", 3)}
