@@ -170,14 +170,20 @@ def series_stats(clean: DataFrame) -> DataFrame:
 QUANTILE_ACCURACY = 1000
 
 
-def value_summary(values: DataFrame, col: str, prefix: str = "") -> DataFrame:
+def value_summary(values: DataFrame, col: str, prefix: str = "", exact: bool = False) -> DataFrame:
     """One row: count, share strictly above 0, min, quartiles and max of ``col``.
 
     Quartiles are observed values within 0.001·n ranks of ceil(p·n), from a bounded
-    quantile sketch. An empty input gives count 0 and 0.0 everywhere else.
+    quantile sketch; with ``exact`` they are the values at rank ceil(p·n)
+    (``percentile_disc``, which keeps all values of the column in one buffer, so
+    use it only for columns of bounded size). An empty input gives count 0 and
+    0.0 everywhere else.
     """
     c = F.col(col)
-    qs = F.percentile_approx(c, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    if exact:
+        qs = F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)") for p in (0.25, 0.5, 0.75)])
+    else:
+        qs = F.percentile_approx(c, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     zero = F.lit(0.0)
     agg = values.agg(
         F.count(c).alias("n"),

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_double
-from quarry.sources.tables import read_table
+from quarry.sources.tables import spread, table_path
 
 RAW_TEXT_COLUMNS = ("station", "station_name", "obs_date", "tmax", "tmin")
+RAW_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
 
 
 def read_weather_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five fields the climate job uses, all as text (explicit all-string schema)."""
-    raw = read_table(spark, tables_dir, "weather_daily")
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in RAW_TEXT_COLUMNS])
+    """The five fields the climate job uses, read with an explicit all-text schema."""
+    return spread(spark.read.schema(RAW_TEXT_SCHEMA).parquet(table_path(tables_dir, "weather_daily")))
 
 
 def typed_weather(raw: DataFrame) -> DataFrame:

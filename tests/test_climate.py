@@ -61,3 +61,17 @@ def test_empty_summary_is_zeros(spark):
     df = spark.createDataFrame([], "v double")
     row = C.value_summary(df, "v").first()
     assert tuple(row) == (0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
+
+
+def test_exact_quartiles_follow_rank_rule(spark):
+    values = [float((i * 37) % 101) for i in range(101)] + [5.0, 5.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    row = C.value_summary(df, "v", exact=True).first()
+    ordered = sorted(values)
+    n = len(values)
+    import math
+
+    for p, got in ((0.25, row["q1"]), (0.5, row["q2"]), (0.75, row["q3"])):
+        assert got == ordered[max(1, math.ceil(p * n)) - 1]
+    approx = C.value_summary(df, "v").first()
+    assert (approx["q1"], approx["q2"], approx["q3"]) == (row["q1"], row["q2"], row["q3"])
