@@ -15,6 +15,9 @@ from quarry.sources.csv_sink import read_result_csv, write_result_csv
 from quarry.sources.keys import read_keys
 from quarry.sources.tables import fresh_dir, read_table
 
+# DuckDB statement that states the key list, used to check the reader.
+SCAN_KEY_LINES_SQL = "SELECT line_no, regexp_replace(key, '[\\r\\n]+$', '') AS key FROM key_lines"
+
 UNIFORMITY_SEED = 0xEE418B6C
 UNIFORMITY_M = 128
 RANK_SEED = 0x9747B28C

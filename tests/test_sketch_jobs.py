@@ -133,3 +133,33 @@ def test_chi_square(spark, tables):
     row = hashing.hash_bucket_chi_square(spark, tables).first()
     assert (row["n_keys"], row["m"], row["dof"]) == (n, 128, 127)
     assert abs(row["chi_square"] - chi) < 1e-9 * max(1.0, chi)
+
+
+def test_merge_of_dataset_sketches_equals_whole(spark, tables):
+    merged = {r["j"]: r["r"] for r in sketches.hll_merge(spark, tables).collect()}
+    whole = {r["j"]: r["r"] for r in sketches.hll_registers(spark, tables).collect()}
+    assert merged == whole
+
+
+def test_error_summary_recomputed_from_sweep(spark, tables):
+    rows = sketches.hll_seed_study(spark, tables).collect()
+    est = [r["estimate"] for r in rows]
+    true_n = len(corpus_words(tables)["small"])
+    mean = sum(est) / len(est)
+    std = math.sqrt(sum((e - mean) ** 2 for e in est) / len(est))
+    sigma = 1.04 / 32
+    r0 = rows[0]
+    assert r0["true_n"] == true_n and abs(r0["mean_estimate"] - mean) < 1e-6 and abs(r0["std_estimate"] - std) < 1e-6
+    for k in (1, 2, 3):
+        share = sum(true_n * (1 - k * sigma) <= e <= true_n * (1 + k * sigma) for e in est) / len(est)
+        assert abs(r0[f"share_{k}"] - share) < 1e-12
+    hist = sketches.estimate_histogram(spark, tables).collect()
+    assert len(hist) == 40 and sum(h["n"] for h in hist) == 1000
+
+
+def test_sketch_stream_equals_batch(spark, tables):
+    from quarry.streaming import streams
+
+    got = {r["dataset"]: r["estimate"] for r in streams.hll_sketch_stream(spark, tables).collect()}
+    want = {r["dataset"]: r["estimate"] for r in sketches.hll_sketch_by_dataset(spark, tables).collect() if r["dataset"]}
+    assert got == want
