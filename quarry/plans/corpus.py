@@ -144,22 +144,30 @@ def distinct_words_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dataset: files, lines, token occurrences, distinct tokens and non-whitespace characters."""
+    """Per dataset: files, lines, token occurrences, distinct tokens and non-whitespace characters.
+
+    Lines are tokenized once: token, distinct-token and character totals all come
+    from the per-dataset word counts (characters = length × count), while files
+    and lines are counted on the line table without tokenizing.
+    """
     lines = read_corpus_lines(spark, tables_dir)
     line_stats = lines.groupBy("dataset").agg(
-        F.count_distinct("path").alias("n_files"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.size(tokens("line"))).cast("bigint").alias("n_tokens"),
-        F.sum(F.length(F.regexp_replace("line", WHITESPACE_CLASS, ""))).cast("bigint").alias("n_chars"),
+        F.count_distinct("path").alias("n_files"), F.count(F.lit(1)).alias("n_lines")
+    )
+    word_stats = (
+        W.count_words(W.words(lines, keep=("dataset",)), by=("dataset",))
+        .groupBy("dataset")
+        .agg(
+            F.sum("count").cast("bigint").alias("n_tokens"),
+            F.count(F.lit(1)).alias("n_words"),
+            F.sum(F.length("word").cast("bigint") * F.col("count")).cast("bigint").alias("n_chars"),
+        )
     )
-    vocab = distinct_words_exact(spark, tables_dir).withColumnRenamed("true_n", "n_words")
-    return line_stats.join(vocab, "dataset", "left").select(
+    return line_stats.join(word_stats, "dataset", "left").select(
         "dataset",
         "n_files",
         "n_lines",
-        "n_tokens",
-        F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
-        "n_chars",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_tokens", "n_words", "n_chars")],
     )
 
 
