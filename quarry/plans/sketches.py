@@ -88,12 +88,26 @@ def hll_sketch_by_dataset(
     )
 
 
-def approx_distinct_words_fast(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct words per dataset from Spark's one-pass HyperLogLog++ aggregate."""
+# log2 of the register count of Spark's built-in HLL sketches: 4096 registers, about 1.6% error.
+FAST_SKETCH_LG_K = 12
+
+
+def dataset_sketches(spark: SparkSession, tables_dir: str, lg_k: int = FAST_SKETCH_LG_K) -> DataFrame:
+    """One mergeable HLL sketch (binary) per dataset, built in one pass by Spark's ``hll_sketch_agg``.
+
+    The sketches can be stored and later combined with ``hll_union_agg``.
+    """
     return (
         _words(spark, tables_dir, keep=("dataset",))
         .groupBy("dataset")
-        .agg(F.approx_count_distinct("word", rsd).cast("double").alias("estimate"))
+        .agg(F.hll_sketch_agg("word", lg_k).alias("sketch"))
+    )
+
+
+def approx_distinct_words_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words per dataset from one-pass mergeable sketches."""
+    return dataset_sketches(spark, tables_dir).select(
+        "dataset", F.hll_sketch_estimate("sketch").cast("double").alias("estimate")
     )
 
 

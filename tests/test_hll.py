@@ -88,6 +88,10 @@ def test_estimates_close_to_exact_on_corpus(spark, data_dir):
     fast = {r["dataset"]: r["estimate"] for r in S.approx_distinct_words_fast(spark, tables).collect()}
     for ds, n in exact.items():
         assert abs(fast[ds] - n) <= 0.15 * n
+    sketches = S.dataset_sketches(spark, tables)
+    union = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("e")).first()["e"]
+    corpus_n = S._words(spark, tables).select("word").distinct().count()
+    assert abs(union - corpus_n) <= 0.15 * corpus_n
     by_ds = {r["dataset"]: r["estimate"] for r in S.hll_sketch_by_dataset(spark, tables).collect()}
     total = S.approx_distinct_words(spark, tables, 0x9747B28C, 1024).first()["estimate"]
     assert by_ds[None] == total
