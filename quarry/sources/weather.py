@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_double
+from quarry.sources.csv_sink import READ_NULL_MARKER
 from quarry.sources.tables import spread, table_path
 
 RAW_TEXT_COLUMNS = ("station", "station_name", "obs_date", "tmax", "tmin")
@@ -34,5 +35,15 @@ def typed_weather(raw: DataFrame) -> DataFrame:
 
 
 def read_csv_weather(spark: SparkSession, path: str) -> DataFrame:
-    """Read weather CSV files with a header, every column as text (no type inference)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Read weather CSV files with a header, every column as text (no type inference).
+
+    A quoted empty field stays the empty string and an unquoted empty field is
+    null, so the text reaches the parsers exactly as written.
+    """
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
+        .csv(path)
+    )

@@ -35,3 +35,52 @@ def test_file_count_without_reading(spark, workdir):
     got = {r["dataset"]: r["n_files"] for r in count_text_files(spark, root).collect()}
     # The empty file gives no row in Spark's file sources and is not counted.
     assert got == {"tiny": 2, "big": 1}
+
+
+def test_rentals_csv_with_inferred_types(spark, data_dir, workdir):
+    from quarry.sources.rentals import read_csv_rentals, typed_rentals
+
+    table = spark.read.parquet(f"{data_dir}/sf0.001/rental_hours.parquet")
+    table.write.option("header", True).csv(f"{workdir}/rentals_csv")
+    back = read_csv_rentals(spark, f"{workdir}/rentals_csv", view_name="rentals_from_csv")
+    expected = typed_rentals(table)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    assert spark.sql("SELECT count(*) FROM rentals_from_csv").first()[0] == table.count()
+
+
+def test_weather_csv_read_as_text(spark, data_dir, workdir):
+    from quarry.sources.weather import RAW_TEXT_COLUMNS, read_csv_weather
+
+    table = spark.read.parquet(f"{data_dir}/sf0.001/weather_daily.parquet").select(*RAW_TEXT_COLUMNS)
+    table.write.option("header", True).option("emptyValue", '""').csv(f"{workdir}/weather_csv")
+    back = read_csv_weather(spark, f"{workdir}/weather_csv").select(*RAW_TEXT_COLUMNS)
+    assert dict(back.dtypes) == {c: "string" for c in RAW_TEXT_COLUMNS}
+    assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
+
+
+def test_planet_and_follow_text_files(spark, data_dir, workdir):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.follows import parse_follow_lines
+    from quarry.sources.planets import parse_planet_lines
+
+    for name, parse in (("planet_lines", parse_planet_lines), ("follow_lines", parse_follow_lines)):
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        table.select("line").coalesce(1).write.text(f"{workdir}/{name}")
+        back = spark.read.text(f"{workdir}/{name}").select(
+            F.lit("f").alias("file_name"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line")
+        )
+        from_text = parse(back).drop("file_name", "line_no")
+        from_table = parse(table).drop("file_name", "line_no")
+        assert from_text.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_text).count() == 0
+
+
+def test_key_file(spark, data_dir, workdir):
+    from quarry.sources.keys import read_key_file, read_keys
+
+    keys = read_keys(spark, f"{data_dir}/sf0.001")
+    with open(f"{workdir}/keys.txt", "w", encoding="utf-8", newline="") as f:
+        for r in keys.orderBy("line_no").collect():
+            f.write(r["key"] + "\n")
+    back = read_key_file(spark, f"{workdir}/keys.txt").select("key")
+    assert back.exceptAll(keys.select("key")).count() == 0 and keys.select("key").exceptAll(back).count() == 0
