@@ -6,6 +6,8 @@ grouped aggregates over at most one row per hour or day.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import rentals as R
@@ -114,6 +116,6 @@ def rentals_report(spark: SparkSession, tables_dir: str, month: str = "2012-01")
     that Spark plans together with the hourly ranking.
     """
     first, nxt = R.month_bounds(month)
-    view = f"{RENTALS_VIEW}_report"
+    view = f"{RENTALS_VIEW}_report_{uuid.uuid4().hex}"
     read_rentals(spark, tables_dir, view_name=view)
     return spark.sql(RENTALS_REPORT_SQL.format(view=view, first=first.isoformat(), next=nxt.isoformat()))
