@@ -116,7 +116,7 @@ def hash_uniformity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hash_vector_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hash, hex, register index and both ranks (m = 128) of each listed case; written as CSV."""
-    cases = read_table(spark, tables_dir, "hash_cases")
+    cases = read_table(spark, tables_dir, "hash_cases", parameters=True)
     h = F.col("hash")
     rows = cases.withColumn("hash", murmur3_32("key", F.col("seed"))).select(
         "label",

@@ -122,7 +122,7 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
     the dataset (the grid is broadcast after a size check), so every grid row's
     sketch is built by one grouped aggregate. Writes the grid as CSV.
     """
-    grid = read_table(spark, tables_dir, "sketch_params").select("dataset", "seed", "m")
+    grid = read_table(spark, tables_dir, "sketch_params", parameters=True).select("dataset", "seed", "m")
     keys = grid.dropDuplicates(["dataset", "seed", "m"])
     m_ok = (F.col("m") >= 1) & (F.col("m") <= F.lit(1 << 32)) & (F.col("m").bitwiseAND(F.col("m") - 1) == 0)
     # Each distinct word's blocks are mixed once; the grid join only adds the seed fold.

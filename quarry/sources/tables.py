@@ -12,9 +12,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name``; a missing location fails here, before any work is planned."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, parameters: bool = False) -> DataFrame:
+    """Read table ``name``; a missing location fails here, before any work is planned.
+
+    Data tables are spread over the cores (see :func:`spread`); ``parameters``
+    marks a small table of settings or test cases that is read as it is.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return df if parameters else spread(df)
 
 
 def spread(df: DataFrame) -> DataFrame:
