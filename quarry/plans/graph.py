@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import graph as G
-from quarry.sources.follows import follow_quarantine, parse_follow_lines
+from quarry.sources.follows import comma_separated_degrees, follow_quarantine, parse_follow_lines
 from quarry.sources.tables import read_table
 
 
@@ -91,9 +91,17 @@ def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.in_degree(_records(spark, tables_dir))
 
 
-def out_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Who follows the most, mean out-degree and records with none."""
-    return G.degree_summary(G.out_degree(_records(spark, tables_dir)), "n_records")
+def out_degree_summary(spark: SparkSession, tables_dir: str, comma_only: bool = False) -> DataFrame:
+    """Who follows the most, mean out-degree and records with none.
+
+    With ``comma_only`` the lists are read with commas as the only separator and
+    their pieces are counted unparsed (``1: 2 3`` has degree 1).
+    """
+    if comma_only:
+        degrees = comma_separated_degrees(read_table(spark, tables_dir, "follow_lines"))
+    else:
+        degrees = G.out_degree(_records(spark, tables_dir))
+    return G.degree_summary(degrees, "n_records")
 
 
 def in_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

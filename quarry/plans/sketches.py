@@ -45,9 +45,16 @@ def _rounded(col) -> F.Column:
     return F.round(col, 1)
 
 
-def hll_registers(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, m: int = DEFAULT_M) -> DataFrame:
-    """The sketch of all corpus words: largest rank per register."""
-    return L.sketch_registers(_words(spark, tables_dir), seed, m)
+def hll_registers(
+    spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, m: int = DEFAULT_M, dedupe: bool = True
+) -> DataFrame:
+    """The sketch of all corpus words: largest rank per register.
+
+    ``dedupe`` hashes each distinct word once (a combined shuffle of the
+    vocabulary); without it every occurrence is hashed and only registers are
+    shuffled. Both give the same sketch.
+    """
+    return L.sketch_registers(_words(spark, tables_dir), seed, m, dedupe=dedupe)
 
 
 def hll_merge(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, m: int = DEFAULT_M) -> DataFrame:
@@ -62,11 +69,11 @@ def hll_estimate(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED,
 
 
 def approx_distinct_words(
-    spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, m: int = DEFAULT_M
+    spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, m: int = DEFAULT_M, dedupe: bool = True
 ) -> DataFrame:
     """Estimated distinct words of the corpus for ``seed`` and ``m`` (one decimal)."""
     check_power_of_two(m)
-    est = L.estimate(hll_registers(spark, tables_dir, seed, m), m)
+    est = L.estimate(hll_registers(spark, tables_dir, seed, m, dedupe), m)
     return est.select(
         F.lit(int(seed)).cast("bigint").alias("seed"),
         "m",

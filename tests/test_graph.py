@@ -46,3 +46,11 @@ def test_comma_only_reading(spark):
     df = lines(spark, ["1: 2 3", "2: 3,3", "4:", "5: 6, ,7", "x: 1", "   "])
     got = {r["user_id"]: r["degree"] for r in comma_separated_degrees(df).collect()}
     assert got == {1: 1, 2: 2, 4: 0, 5: 2}
+
+
+def test_comma_only_summary_on_table(spark, data_dir):
+    from quarry.plans import graph
+
+    plain = graph.out_degree_summary(spark, f"{data_dir}/sf0.001").first()
+    comma = graph.out_degree_summary(spark, f"{data_dir}/sf0.001", comma_only=True).first()
+    assert comma["n_records"] >= plain["n_records"] and comma["mean_degree"] <= plain["mean_degree"] + 1e-12

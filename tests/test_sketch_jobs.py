@@ -55,6 +55,7 @@ def test_registers_and_estimate(spark, tables):
     assert got == regs
     row = sketches.approx_distinct_words(spark, tables).first()
     assert row["estimate"] == round(est, 1)
+    assert sketches.approx_distinct_words(spark, tables, dedupe=False).first()["estimate"] == row["estimate"]
 
 
 def test_sketch_by_dataset_and_grid(spark, tables):
