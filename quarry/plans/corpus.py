@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS, tokens
 from quarry.operators import words as W
-from quarry.sources.corpus import read_corpus_lines, whole_files
+from quarry.sources.corpus import read_corpus_lines, read_text_lines, whole_files
 
 # DuckDB statements that state the same results over the raw tables, used to check the jobs.
 CORPUS_LINES_SQL = (
@@ -186,7 +186,19 @@ def word_count_report(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 
 def word_count_job(spark: SparkSession, tables_dir: str, k: int = 10) -> WordCountReport:
     """Run the word-count job; fails early if the corpus location does not exist."""
-    lines = read_corpus_lines(spark, tables_dir)
+    return _report(read_corpus_lines(spark, tables_dir), k)
+
+
+def text_tree_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The word-count report computed straight from a folder tree of '.txt' files.
+
+    Files are read line by line (see :func:`read_text_lines`); a missing folder
+    fails before any work is planned.
+    """
+    return _report(read_text_lines(spark, root), k).rows
+
+
+def _report(lines: DataFrame, k: int) -> WordCountReport:
     counts = W.count_words(W.words(lines))
     n_files = lines.agg(F.count_distinct("path")).scalar()
     total = W.checksum(counts).select("checksum").scalar()

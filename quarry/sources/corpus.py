@@ -7,7 +7,7 @@ assembled where a caller asks for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import first_path_segment
@@ -16,6 +16,22 @@ from quarry.sources.tables import read_table
 CORPUS_SUFFIX = ".txt"
 
 
+def relative_path(file_uri: Column | str, root: str, encoded: bool = True) -> Column:
+    """Path of a file below ``root``, from the location that Spark reports for it.
+
+    ``_metadata.file_path`` is a URI with percent-encoding (a space is %20); it
+    is decoded, keeping a literal '+' as '+'. The binary-file source's ``path``
+    is already plain (``encoded=False``). The root is then cut off.
+    """
+    col = F.col(file_uri) if isinstance(file_uri, str) else file_uri
+    local = F.regexp_replace(col, "^file:", "")
+    decoded = F.url_decode(F.replace(local, F.lit("+"), F.lit("%2B"))) if encoded else local
+    base = root.rstrip("/").removeprefix("file:")
+    while base.startswith("//"):
+        base = base[1:]
+    return F.substring(decoded, len(base) + 2, 1 << 30)
+
+
 def corpus_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of corpus files (case-sensitive '.txt' suffix) and add their dataset.
 
@@ -44,8 +60,7 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
         .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
     )
-    prefix = root.rstrip("/").removeprefix("file:") + "/"
-    rel = F.substring(F.regexp_replace("file_path", "^file:", ""), len(prefix) + 1, 1 << 30)
+    rel = relative_path("file_path", root)
     # A trailing LF ends the last line; it does not start a new, empty one.
     body = F.regexp_replace("value", r"\n\z", "")
     return files.select(
@@ -54,6 +69,25 @@ def read_text_files(spark: SparkSession, root: str) -> DataFrame:
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Read every '.txt' file under ``root`` line by line: ``path, dataset, line`` (no line numbers).
+
+    Line mode splits large files across tasks, so memory per task is bounded by
+    the split size, not by the file; use it for jobs that do not need line
+    numbers, such as word counts.
+    """
+    rel = relative_path(F.col("_metadata.file_path"), root)
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*" + CORPUS_SUFFIX)
+        .option("lineSep", "\n")
+        .text(root)
+    )
+    return lines.select(rel.alias("path"), F.col("value").alias("line")).withColumn(
+        "dataset", first_path_segment("path")
+    )
+
+
 def count_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Number of '.txt' files under ``root`` per top-level folder (dataset), without reading them.
 
@@ -68,8 +102,7 @@ def count_text_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path")
     )
-    prefix = root.rstrip("/").removeprefix("file:") + "/"
-    rel = F.substring(F.regexp_replace("path", "^file:", ""), len(prefix) + 1, 1 << 30)
+    rel = relative_path("path", root, encoded=False)
     return files.select(first_path_segment(rel).alias("dataset")).groupBy("dataset").agg(
         F.count(F.lit(1)).alias("n_files")
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.corpus import CORPUS_SUFFIX, corpus_lines
+from quarry.sources.corpus import CORPUS_SUFFIX, corpus_lines, relative_path
 from quarry.sources.tables import fresh_dir, read_table
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -31,10 +31,7 @@ def ingest_text_tree(spark: SparkSession, root: str, table_dir: str) -> DataFram
         .load(root)
         .select(F.col("_metadata.file_path").alias("file_path"), "value")
     )
-    prefix = root.rstrip("/").removeprefix("file:") + "/"
-    rel = F.substring(
-        F.regexp_replace("file_path", "^file:", ""), len(prefix) + 1, 1 << 30
-    )
+    rel = relative_path("file_path", root)
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(rel.alias("path"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"

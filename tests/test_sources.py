@@ -84,3 +84,36 @@ def test_key_file(spark, data_dir, workdir):
             f.write(r["key"] + "\n")
     back = read_key_file(spark, f"{workdir}/keys.txt").select("key")
     assert back.exceptAll(keys.select("key")).count() == 0 and keys.select("key").exceptAll(back).count() == 0
+
+
+def test_report_from_a_text_tree_equals_report_from_the_table(spark, data_dir, workdir):
+    from quarry.plans import corpus
+
+    tables = f"{data_dir}/sf0.001"
+    root = f"{workdir}/tree"
+    # Write each corpus file of the table as a real file under the tree.
+    rows = spark.read.parquet(f"{tables}/corpus_lines.parquet").orderBy("path", "line_no").collect()
+    texts = {}
+    for r in rows:
+        texts.setdefault(r["path"], []).append(r["line"])
+    for path, lines in texts.items():
+        full = f"{root}/{path}"
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    from_tree = sorted(tuple(r) for r in corpus.text_tree_report(spark, root).collect())
+    from_table = sorted(tuple(r) for r in corpus.word_count_report(spark, tables).collect())
+    assert from_tree == from_table
+
+
+def test_paths_with_spaces_percent_and_plus(spark, workdir):
+    from quarry.sources.corpus import read_text_lines
+
+    root = f"{workdir}/odd names"
+    os.makedirs(f"{root}/sub dir")
+    name = "sub dir/x y%z+w é.txt"
+    with open(f"{root}/{name}", "w", encoding="utf-8") as f:
+        f.write("a b\n")
+    assert [r["path"] for r in read_text_lines(spark, root).collect()] == [name]
+    assert [r["path"] for r in read_text_files(spark, root).collect()] == [name]
+    assert {r["dataset"]: r["n_files"] for r in count_text_files(spark, root).collect()} == {"sub dir": 1}
