@@ -156,6 +156,13 @@ def differences_of(summary: DataFrame, early: str = "1910s", late: str = "2010s"
     )
 
 
+def monthly_climatology(clean: DataFrame) -> DataFrame:
+    """Per series and calendar month (1-12): rows and mean tavg over all years."""
+    return clean.groupBy(*SERIES, F.month("obs").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("tavg").alias("tavg_mean")
+    )
+
+
 def series_stats(clean: DataFrame) -> DataFrame:
     """Coverage per series: rows, distinct days, first and last date, mean tavg."""
     return clean.groupBy(*SERIES).agg(

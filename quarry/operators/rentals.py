@@ -43,6 +43,16 @@ def hourly_profile(rentals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def weather_profile(rentals: DataFrame) -> DataFrame:
+    """Per season and weather situation: rows, mean and total of non-null cnt (null if none)."""
+    keys = [F.col(c).cast("int").alias(c) for c in ("season", "weathersit")]
+    return rentals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("cnt").alias("avg_cnt"),
+        F.sum("cnt").cast("bigint").alias("total_cnt"),
+    )
+
+
 def daily_totals(rentals: DataFrame) -> DataFrame:
     """Per day: total of non-null cnt (null if none) and the number of rows."""
     return rentals.groupBy("dteday").agg(

@@ -86,6 +86,10 @@ STATION_TREND_BY_PERIOD_SQL = (
     f"FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE year BETWEEN 1910 AND 1919 OR year BETWEEN 2010 AND 2019) "
     "GROUP BY station, station_name, period HAVING count(*) >= 2 AND count(DISTINCT jdn) >= 2"
 )
+STATION_MONTHLY_CLIMATOLOGY_SQL = (
+    "SELECT station, station_name, CAST(month(obs) AS INT) AS month, count(*)::BIGINT AS n_rows, avg(tavg) AS tavg_mean "
+    f"FROM ({CLEAN_OBSERVATIONS_SQL}) GROUP BY station, station_name, month(obs)"
+)
 STATION_SERIES_STATS_SQL = (
     "SELECT station, station_name, count(*)::BIGINT AS n_rows, count(DISTINCT obs)::BIGINT AS n_days, "
     "min(obs) AS first_obs, max(obs) AS last_obs, avg(tavg) AS tavg_mean "
@@ -195,6 +199,11 @@ def station_trend_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.period_trend(labelled)
 
 
+def station_monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily average temperature per station series and calendar month."""
+    return C.monthly_climatology(_clean(spark, tables_dir))
+
+
 def station_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage of each clean series."""
     return C.series_stats(_clean(spark, tables_dir))

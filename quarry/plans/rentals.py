@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import rentals as R
 from quarry.sources.rentals import read_rentals
+from quarry.sources.tables import read_table
 
 RENTALS_VIEW = "rental_hours"
 
@@ -57,6 +58,10 @@ BUSIEST_HOURS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY avg_cnt DESC NULLS LAST, hr) AS INT) AS rank, hr, avg_cnt "
     f"FROM ({HOURLY_PROFILE_SQL}) ORDER BY avg_cnt DESC NULLS LAST, hr LIMIT 5"
 )
+RENTAL_WEATHER_PROFILE_SQL = (
+    "SELECT CAST(season AS INT) AS season, CAST(weathersit AS INT) AS weathersit, count(*)::BIGINT AS n_rows, "
+    "avg(cnt) AS avg_cnt, sum(cnt)::BIGINT AS total_cnt FROM rental_hours GROUP BY season, weathersit"
+)
 RENTALS_REPORT_CHECK_SQL = RENTALS_REPORT_SQL.format(view="rental_hours", first="2012-01-01", next="2012-02-01")
 DAILY_TOTALS_SQL = (
     "SELECT dteday, sum(cnt)::BIGINT AS total, count(*)::BIGINT AS n_hours FROM rental_hours GROUP BY dteday"
@@ -108,6 +113,12 @@ def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.daily_totals(read_rentals(spark, tables_dir))
 
 
+def rental_weather_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals per season and weather situation: rows, mean and total of non-null cnt."""
+    raw = read_table(spark, tables_dir, "rental_hours")
+    return R.weather_profile(raw)
+
+
 def rentals_report(spark: SparkSession, tables_dir: str, month: str = "2012-01") -> DataFrame:
     """The four answers of the rentals job as one result, one row per busiest hour.
 
