@@ -1,12 +1,17 @@
 """Incremental updates of stored aggregate tables: word counts and HyperLogLog registers.
 
 A stored table is a folder with two parts, both written by Spark jobs:
-``data/v=<n>`` holds version n of the aggregate rows and ``commits/v=<n>`` one
-commit row listing the batch ids folded in so far. A version becomes current only
-when its commit row is written, after its data, so an update is all or nothing.
-Applying a batch whose id is already committed changes nothing, so retries never
-double-count. Two writers racing for the same version fail on the existing folder
-instead of overwriting each other.
+``data/v=<n>`` holds version n and ``commits/v=<n>`` its commit row (the batch
+ids folded in so far and whether the version is full or a delta). Applying a
+batch writes only that batch's aggregate as a delta version, so an update costs
+the size of the batch, not of the table; the current table is the last full
+version combined with the deltas after it, and after ``max_deltas`` deltas the
+store writes a new full version (compaction). A version counts only once its
+commit row is written, after its data, so every update is all or nothing: a
+run that stops before its commit leaves only uncommitted data, which the next
+run overwrites. A batch id already committed is not applied again, so retries
+never double-count. A store has one writer at a time; a second writer racing
+for the same version fails on the write-once commit.
 """
 
 from __future__ import annotations
@@ -14,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batches array<string>, v int"
+COMMIT_SCHEMA = "batches array<string>, full boolean, v int"
+MAX_DELTAS = 16
 
 
 class VersionedAggregate:
@@ -23,7 +29,16 @@ class VersionedAggregate:
     ``keys`` maps each key column to its SQL type.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: dict[str, str], value: str, value_type: str, combine: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: dict[str, str],
+        value: str,
+        value_type: str,
+        combine: str,
+        max_deltas: int = MAX_DELTAS,
+    ):
         if combine not in ("sum", "max"):
             raise ValueError(f"combine must be 'sum' or 'max', got {combine!r}")
         self.spark = spark
@@ -33,58 +48,86 @@ class VersionedAggregate:
         self.value = value
         self.value_type = value_type
         self.combine = combine
+        self.max_deltas = max_deltas
         key_schema = ", ".join(f"{k} {t}" for k, t in self.key_types.items())
         self.schema = f"{key_schema}, {value} {value_type}"
 
-    def _commits(self) -> DataFrame | None:
+    def _commits(self) -> list:
+        """Committed versions, newest first (one small row per version)."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
-
-    def _current(self) -> tuple[int | None, set[str]]:
-        commits = self._commits()
-        if commits is None:
-            return None, set()
-        row = commits.orderBy(F.desc("v")).limit(1).collect()
-        if not row:
-            return None, set()
-        return row[0]["v"], set(row[0]["batches"])
+        return commits.orderBy(F.desc("v")).collect()
 
     def current_version(self) -> int | None:
         """Highest committed version, or None for an empty store."""
-        return self._current()[0]
+        commits = self._commits()
+        return commits[0]["v"] if commits else None
+
+    def applied(self) -> set[str]:
+        """Ids of the batches folded into the current table."""
+        commits = self._commits()
+        return set(commits[0]["batches"]) if commits else set()
 
-    def table(self) -> DataFrame:
-        """Current aggregate rows."""
-        v = self.current_version()
-        if v is None:
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        agg = F.sum if self.combine == "sum" else F.max
+        return rows.groupBy(*self.keys).agg(agg(self.value).cast(self.value_type).alias(self.value))
+
+    def _live_versions(self, commits: list) -> list[int]:
+        """The last full version and the deltas after it, oldest first."""
+        live = []
+        for row in commits:
+            live.append(row["v"])
+            if row["full"]:
+                break
+        return list(reversed(live))
+
+    def table(self, commits: list | None = None) -> DataFrame:
+        """Current aggregate rows (``commits``: the commit rows if already read)."""
+        commits = self._commits() if commits is None else commits
+        if not commits:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/v={v}")
+        paths = [f"{self.root}/data/v={v}" for v in self._live_versions(commits)]
+        data = self.spark.read.schema(self.schema).parquet(*paths)
+        return data if len(paths) == 1 else self._combine(data)
 
-    def applied(self) -> set[str]:
-        """Ids of the batches folded into the current version."""
-        return self._current()[1]
+    def _commit(self, version: int, batches: set[str], full: bool) -> None:
+        row = self.spark.createDataFrame([(sorted(batches), full)], "batches array<string>, full boolean")
+        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/v={version}")
 
     def apply(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Fold ``batch`` (rows ``*keys, value``) into the store unless ``batch_id`` was applied."""
-        v, done = self._current()
+        commits = self._commits()
+        done = set(commits[0]["batches"]) if commits else set()
         if batch_id in done:
-            return self.table()
-        agg = F.sum if self.combine == "sum" else F.max
-        merged = (
-            self.table()
-            .unionByName(batch.select(*self.keys, self.value))
-            .groupBy(*self.keys)
-            .agg(agg(self.value).cast(self.value_type).alias(self.value))
+            return self.table(commits)
+        nxt = commits[0]["v"] + 1 if commits else 0
+        # The first version is full; later ones hold only the batch's own aggregate.
+        # Data of an uncommitted version is left over from a stopped run and is replaced.
+        self._combine(batch.select(*self.keys, self.value)).write.mode("overwrite").parquet(
+            f"{self.root}/data/v={nxt}"
         )
-        nxt = 0 if v is None else v + 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/data/v={nxt}")
-        commit = self.spark.createDataFrame([(sorted(done | {batch_id}),)], "batches array<string>")
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/v={nxt}")
-        return self.table()
+        self._commit(nxt, done | {batch_id}, full=not commits)
+        commits = [{"v": nxt, "batches": sorted(done | {batch_id}), "full": not commits}] + commits
+        if len(self._live_versions(commits)) > self.max_deltas + 1:
+            commits = self.compact(commits)
+        return self.table(commits)
+
+    def compact(self, commits: list | None = None) -> list:
+        """Write the current table as a new full version, so reads stop combining deltas.
+
+        Returns the commit rows after compaction, newest first.
+        """
+        commits = self._commits() if commits is None else commits
+        if not commits or commits[0]["full"]:
+            return commits
+        nxt = commits[0]["v"] + 1
+        self.table(commits).write.mode("overwrite").parquet(f"{self.root}/data/v={nxt}")
+        self._commit(nxt, set(commits[0]["batches"]), full=True)
+        return [{"v": nxt, "batches": sorted(commits[0]["batches"]), "full": True}] + commits
 
 
 def word_count_store(spark: SparkSession, root: str) -> VersionedAggregate:

@@ -93,3 +93,30 @@ def test_top_words_stream_over_several_batches(spark, data_dir, workdir):
     got = {r["word"]: r["count"] for r in streams.top_words_stream_job(spark, src, 10, files_per_batch=1).collect()}
     expected = {r["word"]: r["count"] for r in W.top_words(W.count_words(W.words(corpus_lines(lines))), 10).collect()}
     assert got == expected
+
+
+def test_upsert_deltas_and_compaction(spark, workdir):
+    from quarry.streaming.upserts import VersionedAggregate
+
+    store = VersionedAggregate(spark, f"{workdir}/regs", {"j": "bigint"}, "r", "int", "max", max_deltas=2)
+    expected = {}
+    for i in range(6):
+        rows = [(j, (i * 7 + j) % 5) for j in range(i, i + 4)]
+        for j, r in rows:
+            expected[j] = max(expected.get(j, 0), r)
+        store.apply(spark.createDataFrame(rows, "j bigint, r int"), f"b{i}")
+        assert {r["j"]: r["r"] for r in store.table().collect()} == expected
+    assert store.applied() == {f"b{i}" for i in range(6)}
+    versions = store.current_version()
+    store.apply(spark.createDataFrame([(0, 99)], "j bigint, r int"), "b3")
+    assert store.current_version() == versions
+
+
+def test_upsert_recovers_from_a_stopped_run(spark, workdir):
+    store = word_count_store(spark, f"{workdir}/wc")
+    store.apply(spark.createDataFrame([("x", 1)], "word string, count bigint"), "a")
+    # A run that wrote version 1's data but stopped before committing it.
+    spark.createDataFrame([("x", 100)], "word string, count bigint").write.parquet(f"{workdir}/wc/data/v=1")
+    assert {r["word"]: r["count"] for r in store.table().collect()} == {"x": 1}
+    after = store.apply(spark.createDataFrame([("x", 2)], "word string, count bigint"), "b")
+    assert {r["word"]: r["count"] for r in after.collect()} == {"x": 3}
