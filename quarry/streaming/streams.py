@@ -1,8 +1,10 @@
 """Continuously maintained corpus, rentals and graph aggregates with Structured Streaming.
 
-Each job reads its table as a stream of Parquet files, keeps running state in
-Spark's state store, and records progress in a checkpoint folder under the
-shared folder. Every micro-batch writes its output into a folder named after
+Each job reads its table as a stream of Parquet files and records progress in
+a checkpoint folder under the shared folder. Counts and hourly profiles keep
+their running totals in Spark's state store; the sketch and in-degree jobs
+instead fold each micro-batch into small batch-keyed outputs (a merged sketch,
+per-batch partial degrees), so no per-key state lives in the stream. Every micro-batch writes its output into a folder named after
 its batch id, with overwrite, so a batch replayed after a failure replaces its
 own output instead of adding to it: stopping and restarting with the same state
 folder neither loses nor double-counts rows. The final answer of a job is read
