@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.murmur import (
@@ -41,7 +41,7 @@ def _words(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return W.words(read_corpus_lines(spark, tables_dir), keep=keep)
 
 
-def _rounded(col) -> F.Column:
+def _rounded(col) -> Column:
     return F.round(col, 1)
 
 
@@ -202,7 +202,7 @@ def hll_seed_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seed_sweep(spark, tables_dir)
 
 
-def error_summary(sweep: DataFrame, true_n: F.Column, m: int) -> DataFrame:
+def error_summary(sweep: DataFrame, true_n: Column, m: int) -> DataFrame:
     """Count, mean and deviation of the estimates and their share inside 1, 2, 3 sigma bands."""
     sig = L.sigma(m)
     e = F.col("estimate")
