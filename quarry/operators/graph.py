@@ -8,7 +8,7 @@ cost one partial row per task each, not one row per follower.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -68,3 +68,27 @@ def max_degree_user(degrees: DataFrame, direction: str) -> DataFrame:
 def degree_distribution(degrees: DataFrame, count_name: str) -> DataFrame:
     """Per degree value present: how many rows have it."""
     return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias(count_name))
+
+
+# Quantiles reported for degree distributions.
+DEGREE_QUANTILES = (("q1", 0.25), ("q2", 0.5), ("q3", 0.75), ("p99", 0.99))
+
+
+def degree_quantiles(degrees: DataFrame, direction: str) -> DataFrame:
+    """One row: ``direction``, ``n``, exact quantiles q1, q2, q3, p99 and ``max`` of the degrees.
+
+    The quantile at p is the degree at ascending rank max(1, ceil(p·n)). It is
+    read from the distribution (one row per distinct degree) with a running
+    count, so only the distinct degree values are ever sorted, not the users.
+    All values are null without degrees.
+    """
+    dist = degree_distribution(degrees, "_k")
+    w = Window.orderBy("degree").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = dist.withColumn("_cum", F.sum("_k").over(w)).withColumn("_n", F.sum("_k").over(Window.partitionBy()))
+    targets = {name: F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(p))) for name, p in DEGREE_QUANTILES}
+    return cum.agg(
+        F.lit(direction).alias("direction"),
+        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n"),
+        *[F.min(F.when(F.col("_cum") >= t, F.col("degree"))).alias(name) for name, t in targets.items()],
+        F.max("degree").alias("max"),
+    )

@@ -58,6 +58,16 @@ MAX_DEGREE_USER_SQL = (
     f"SELECT 'out' AS direction, arg_max(user_id, (degree, -user_id)) AS user_id, max(degree) AS degree FROM ({OUT_DEGREE_SQL}) "
     f"UNION ALL SELECT 'in', arg_max(user_id, (degree, -user_id)), max(degree) FROM ({IN_DEGREE_SQL})"
 )
+def _quantiles_sql(degrees: str, direction: str) -> str:
+    ranked = f"SELECT degree, row_number() OVER (ORDER BY degree) AS rn, count(*) OVER () AS n FROM ({degrees})"
+    q = "max(degree) FILTER (WHERE rn = greatest(1, ceil({p} * n)))"
+    return (
+        f"SELECT '{direction}' AS direction, count(*)::BIGINT AS n, {q.format(p=0.25)} AS q1, {q.format(p=0.5)} AS q2, "
+        f"{q.format(p=0.75)} AS q3, {q.format(p=0.99)} AS p99, max(degree) AS max FROM ({ranked})"
+    )
+
+
+DEGREE_PERCENTILES_SQL = f"{_quantiles_sql(OUT_DEGREE_SQL, 'out')} UNION ALL {_quantiles_sql(IN_DEGREE_SQL, 'in')}"
 OUT_DEGREE_DISTRIBUTION_SQL = f"SELECT degree, count(*)::BIGINT AS n_records FROM ({OUT_DEGREE_SQL}) GROUP BY degree"
 IN_DEGREE_DISTRIBUTION_SQL = f"SELECT degree, count(*)::BIGINT AS n_users FROM ({IN_DEGREE_SQL}) GROUP BY degree"
 
@@ -117,6 +127,14 @@ def max_degree_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def degree_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles, 99th percentile and maximum of out-degree per record and in-degree per user."""
+    records = _records(spark, tables_dir)
+    return G.degree_quantiles(G.out_degree(records), "out").unionByName(
+        G.degree_quantiles(G.in_degree(records), "in")
+    )
+
+
 def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per out-degree value."""
     return G.degree_distribution(G.out_degree(_records(spark, tables_dir)), "n_records")

@@ -31,6 +31,8 @@ def test_empty_graph(spark, empty_tables):
     ind = graph.in_degree_summary(spark, empty_tables).first()
     assert (ind["n_users"], ind["mean_degree"]) == (0, 0.0)
     assert {r["direction"]: r["user_id"] for r in graph.max_degree_user(spark, empty_tables).collect()} == {"out": None, "in": None}
+    pct = {r["direction"]: (r["n"], r["q2"], r["max"]) for r in graph.degree_percentiles(spark, empty_tables).collect()}
+    assert pct == {"out": (0, None, None), "in": (0, None, None)}
 
 
 def test_empty_keys(spark, empty_tables):
