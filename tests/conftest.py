@@ -7,6 +7,7 @@ from the session; when it is unset, a fresh temporary folder is used.
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -53,21 +54,46 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalise(rows, digits: int = 9):
-    """Rows as comparable tuples: floats rounded (relative for small values), NaN as text."""
-    out = []
-    for row in rows:
-        vals = []
-        for v in row:
-            if isinstance(v, float):
-                if v != v:
-                    v = "nan"
-                elif abs(v) < 1e-3:
-                    v = float(f"{v:.{digits - 3}e}")
-                else:
-                    v = round(v, digits - 3)
-            elif isinstance(v, list):
-                v = tuple(v)
-            vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _plain(v):
+    if isinstance(v, list):
+        return tuple(_plain(x) for x in v)
+    if v is not None and not isinstance(v, (int, float, str, bool, tuple)) and hasattr(v, "as_integer_ratio"):
+        return float(v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if a != a or b != b:
+            return a != a and b != b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def assert_rows_match(got, expected):
+    """Equal as multisets of rows; doubles compared with a relative tolerance of 1e-9.
+
+    Rows are grouped by their non-double values and matched within each group,
+    so a mean that engines round differently in the last bit still matches.
+    """
+    got = [tuple(_plain(v) for v in r) for r in got]
+    expected = [tuple(_plain(v) for v in r) for r in expected]
+    assert len(got) == len(expected), (len(got), len(expected))
+
+    def key(r):
+        return tuple((x is None, str(x)) for x in r if not isinstance(x, float))
+
+    def fkey(r):
+        return tuple(x if isinstance(x, float) and x == x else 0.0 for x in r)
+
+    groups = {}
+    for r in expected:
+        groups.setdefault(key(r), []).append(r)
+    for r in got:
+        candidates = groups.get(key(r))
+        assert candidates, f"row not expected: {r}"
+        match = next((c for c in candidates if all(_close(a, b) for a, b in zip(r, c))), None)
+        assert match is not None, f"no close match for {r} among {sorted(candidates, key=fkey)[:3]}"
+        candidates.remove(match)
