@@ -42,14 +42,21 @@ TOKEN_PATTERN = "[^" + _class_body(WHITESPACE_RANGES) + "]+"
 BLANK_PATTERN = "^" + WHITESPACE_CLASS + "*\\z"
 
 
+# Every whitespace code point, spelled out, for character-by-character translation.
+WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi + 1))
+
+
 def tokens(text: Column | str) -> Column:
     """Array of the whitespace-separated tokens of ``text``, in order (empty for blank text).
 
-    Splitting on whitespace runs and dropping the empty pieces at either end gives
-    the same tokens as matching ``TOKEN_PATTERN``, about three times faster.
+    Every whitespace code point is translated to a plain space, the text is split
+    at single spaces (a literal split, no regular expression) and the empty pieces
+    are dropped. This gives the same tokens as matching ``TOKEN_PATTERN`` and is
+    several times faster.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.array_remove(F.split(col, WHITESPACE_CLASS + "+", -1), "")
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " ", -1), "")
 
 
 def is_blank(text: Column | str) -> Column:
