@@ -1,9 +1,10 @@
 """Whitespace tokenization and small string helpers as Spark column expressions.
 
-Tokens are maximal runs of non-whitespace code points. The whitespace set is the
-one Python's ``str.split()`` uses, minus nothing and plus nothing; U+200B and
-U+FEFF are not whitespace. Everything runs as JVM regular expressions inside
-whole-stage code generation, with no Python in the row path.
+Tokens are maximal runs of non-whitespace code points. The whitespace set is
+exactly the one Python's ``str.split()`` uses; U+200B and U+FEFF are not
+whitespace. Everything is built from Spark's string functions (translate,
+split, regular expressions), evaluated on the JVM with no Python in the row
+path.
 """
 
 from __future__ import annotations
