@@ -145,7 +145,9 @@ def whole_rank(h: Column) -> Column:
 
 
 def parse_hex_seed(text: Column | str) -> Column:
-    """Seed value of '0x'-prefixed (or bare) hex text, as an unsigned 32-bit bigint."""
+    """Seed value of '0x'-prefixed (or bare) hex text, as an unsigned 32-bit bigint; null if not hex."""
     col = F.col(text) if isinstance(text, str) else text
     digits = F.regexp_replace(F.lower(F.trim(col)), "^0x", "")
-    return _mask(F.conv(digits, 16, 10).try_cast("bigint"))
+    # The value mod 2^32 is given by the last eight hex digits.
+    low = F.when(F.length(digits) > 8, F.substring(digits, -8, 8)).otherwise(digits)
+    return F.when(digits.rlike("^[0-9a-f]+$"), F.conv(low, 16, 10).try_cast("bigint"))

@@ -131,7 +131,12 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     grid = read_table(spark, tables_dir, "sketch_params", parameters=True).select("dataset", "seed", "m")
     keys = grid.dropDuplicates(["dataset", "seed", "m"])
-    m_ok = (F.col("m") >= 1) & (F.col("m") <= F.lit(1 << 32)) & (F.col("m").bitwiseAND(F.col("m") - 1) == 0)
+    m_ok = (
+        (F.col("m") >= 1)
+        & (F.col("m") <= F.lit(1 << 32))
+        & (F.col("m").bitwiseAND(F.col("m") - 1) == 0)
+        & parse_hex_seed("seed").isNotNull()
+    )
     # Each distinct word's blocks are mixed once; the grid join only adds the seed fold.
     words = (
         _words(spark, tables_dir, keep=("dataset",))
