@@ -214,11 +214,15 @@ def value_summary(values: DataFrame, col: str, prefix: str = "", exact: bool = F
 
 def top_by(values: DataFrame, col: str, k: int = 5, keys: Sequence[str] = SERIES) -> DataFrame:
     """The ``k`` rows with the largest ``col``; ties broken by the keys."""
+    if int(k) < 0:
+        raise ValueError(f"k must be non-negative, got {k}")
     return values.orderBy(F.desc(col), *[F.asc(c) for c in keys]).limit(k).select(*keys, col)
 
 
 def ranked_top_k(values: DataFrame, col: str, k: int = 5, keys: Sequence[str] = SERIES) -> DataFrame:
     """The ``k`` largest rows by ``col``, numbered 1..k without shared ranks."""
+    if int(k) < 0:
+        raise ValueError(f"k must be non-negative, got {k}")
     order = [F.desc(col), *[F.asc(c) for c in keys]]
     top = values.orderBy(*order).limit(k)
     # At most k rows remain; numbering them in one window is cheap.

@@ -73,6 +73,8 @@ def mean_daily_total(rentals: DataFrame, month: str = "2012-01") -> DataFrame:
 
 def busiest_hours(profile: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` hours with the highest mean, ties to the smaller hour, null means last; ranked 1..k."""
+    if int(k) < 0:
+        raise ValueError(f"k must be non-negative, got {k}")
     ordered = profile.orderBy(F.desc_nulls_last("avg_cnt"), F.asc("hr")).limit(k)
     # At most k rows remain, so numbering them in one window is cheap.
     w = Window.orderBy(F.desc_nulls_last("avg_cnt"), F.asc("hr"))
