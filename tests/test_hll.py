@@ -95,3 +95,13 @@ def test_estimates_close_to_exact_on_corpus(spark, data_dir):
     by_ds = {r["dataset"]: r["estimate"] for r in S.hll_sketch_by_dataset(spark, tables).collect()}
     total = S.approx_distinct_words(spark, tables, 0x9747B28C, 1024).first()["estimate"]
     assert by_ds[None] == total
+
+
+def test_error_summary_without_estimates(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    vocab = S.dataset_words(spark, tables, "small")
+    sweep = S.sweep_of(spark, vocab, 0x9747B28C, 0, 1024)
+    assert sweep.count() == 0
+    row = S.error_summary(sweep, vocab.agg(F.count(F.lit(1))).scalar(), 1024).first()
+    assert row["n_estimates"] == 0 and row["mean_estimate"] is None and row["std_estimate"] is None
+    assert row["share_1"] is None and row["true_n"] == vocab.count()
