@@ -43,9 +43,14 @@ def hll(words, seed, m):
     return regs, raw
 
 
-@pytest.fixture(scope="module")
-def tables(data_dir):
-    return f"{data_dir}/sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_dir):
+    import os
+
+    path = f"{data_dir}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables next to the test data")
+    return path
 
 
 def test_registers_and_estimate(spark, tables):
