@@ -17,7 +17,11 @@ FEATURE_BITS = 18
 #: Most labelled documents that a chain is fitted on.
 SAMPLE_ROWS = 10_000
 FOLDS = 3
-STEPS = 150
+STEPS = 100
+#: Bytes of a word's start that are a feature of their own, for inflected forms.
+PREFIX_BYTES = 5
+#: Documents of average kind that a word's share of positive documents is mixed with.
+PRIOR_DOCUMENTS = 10
 
 
 class Rows(NamedTuple):
@@ -27,9 +31,8 @@ class Rows(NamedTuple):
     bounds: np.ndarray
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
-        """Sum of the weights of each row's features, over the root of their number."""
-        totals = np.concatenate([[0.0], np.cumsum(weights[self.features], dtype=np.float64)])[self.bounds]
-        return np.diff(totals) / np.sqrt(np.maximum(np.diff(self.bounds), 1))
+        """Sum of the weights of each row's features."""
+        return np.diff(np.concatenate([[0.0], np.cumsum(weights[self.features], dtype=np.float64)])[self.bounds])
 
     def take(self, rows: np.ndarray) -> Rows:
         lengths = np.diff(self.bounds)[rows]
@@ -37,6 +40,12 @@ class Rows(NamedTuple):
         return Rows(self.features[np.repeat(self.bounds[rows] - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds)
 
 
+    def where(self, told: np.ndarray) -> Rows:
+        """The rows with only the features that ``told`` marks."""
+        kept = told[self.features]
+        return Rows(self.features[kept], np.concatenate([[0], np.cumsum(kept)])[self.bounds])
+
+
 class Link(NamedTuple):
     """One classifier: weights of words and of the earlier categories' probabilities."""
 
@@ -49,36 +58,58 @@ class Link(NamedTuple):
 
 
 def word_features(text: TextSlice, rolling: RollingHash) -> Rows:
-    """The distinct words of each document in lower case and without ASCII punctuation, hashed."""
+    """The distinct words and word starts of each document, hashed.
+
+    Words are in lower case and end at ASCII punctuation.
+    """
     data = text.data
     upper = (data >= 65) & (data <= 90)
     told = upper | ((data >= 97) & (data <= 122)) | ((data >= 48) & (data <= 57)) | (data >= 128)
     plain = text._replace(data=np.where(told, data + np.uint8(32) * upper, np.uint8(32)))
     words = find_words(plain)
-    hashes = rolling.load(plain.data).ranges(words.starts, words.ends) >> np.uint64(64 - FEATURE_BITS)
+    rolling.load(plain.data)
+    hashes = np.concatenate(
+        [
+            rolling.ranges(words.starts, words.ends),
+            ~rolling.ranges(words.starts, np.minimum(words.ends, words.starts + PREFIX_BYTES)),
+        ]
+    ) >> np.uint64(64 - FEATURE_BITS)
     n_docs = len(text.offsets) - 1
-    owner = np.repeat(np.arange(n_docs), np.diff(words.bounds))
+    owner = np.tile(np.repeat(np.arange(n_docs), np.diff(words.bounds)), 2)
     keys = np.unique((owner << FEATURE_BITS) + hashes.astype(np.int64))
     bounds = np.searchsorted(keys, np.arange(n_docs + 1) << FEATURE_BITS)
     return Rows(keys & ((1 << FEATURE_BITS) - 1), bounds)
 
 
 def fit_link(rows: Rows, earlier: np.ndarray, truth: np.ndarray) -> Link:
-    """Logistic regression by accelerated gradient steps, each feature scaled by how often it occurs."""
+    """Logistic regression on words scaled by how much they tell, by accelerated gradient steps.
+
+    A word's scale is its log-odds ratio between positive and other documents, shrunk to
+    0 for rare words. Words that tell little are left out, so a long document's many
+    neutral words weigh nothing.
+    """
     n_features = 1 << FEATURE_BITS
     lengths = np.diff(rows.bounds)
-    often = np.bincount(rows.features, minlength=n_features)
-    rate = np.where(often >= 3, 2 / (often + 1.0), 0.0)
     share = np.clip(truth.mean() if len(truth) else 0.5, 1e-3, 1 - 1e-3)
-    link = last = Link(np.zeros(n_features), np.zeros(earlier.shape[1]), float(np.log(share / (1 - share))))
+    odds = float(np.log(share / (1 - share)))
+    positive = np.bincount(rows.features, np.repeat(truth, lengths), n_features)
+    other = np.bincount(rows.features, minlength=n_features) - positive
+    scale = np.abs(
+        np.log(positive + PRIOR_DOCUMENTS * share) - np.log(other + PRIOR_DOCUMENTS * (1 - share)) - odds
+    )
+    scale[(positive + other < 3) | (scale < 0.5)] = 0
+    rows = rows.where(scale > 0)
+    lengths = np.diff(rows.bounds)
+    company = np.bincount(rows.features, np.repeat(rows.sums(scale), lengths), n_features)
+    rate = 4 * scale / np.maximum(company, 1e-9)
+    link = last = Link(np.zeros(n_features), np.zeros(earlier.shape[1]), odds)
     for step in range(STEPS if len(truth) else 0):
         push = step / (step + 3)
         ahead = Link(*(a + push * (a - b) for a, b in zip(link, last)))
         miss = truth - ahead.predict(rows, earlier)
-        pull = np.bincount(rows.features, np.repeat(miss / np.sqrt(np.maximum(lengths, 1)), lengths), n_features)
         last = link
         link = Link(
-            ahead.words + rate * (pull - 1e-3 * ahead.words),
+            ahead.words + rate * np.bincount(rows.features, np.repeat(miss, lengths), n_features),
             ahead.earlier + miss @ earlier / len(truth),
             ahead.bias + float(miss.mean()),
         )
@@ -162,7 +193,7 @@ def toxic_documents(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("quality", "toxic"),
-    threshold: float = 0.5,
+    threshold: float = 0.3,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Probabilities of the label ``categories`` and the verdict ``is_toxic`` on the last of them.
