@@ -123,3 +123,33 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     for k in range(size):
         total = total * _MIX[0] + np.where(k < length, padded[first + k], np.uint64(0))
     return mixed(total), out_bounds
+
+
+def window_minima(hashes: np.ndarray, width: int, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least hash of every ``width`` consecutive ones, as runs of windows with the same least hash.
+
+    ``whole`` marks the windows that count (those inside one document). Returns the least
+    hash, the first window and the number of windows of each run. Equal stretches of
+    text have equal least hashes, wherever they stand.
+    """
+    least, span = hashes, 1
+    while 2 * span <= width:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    n = max(0, len(hashes) - width + 1)
+    least = np.minimum(least[:n], least[width - span : width - span + n])
+    places = np.flatnonzero(whole[:n])
+    new = np.ones(len(places), bool)
+    new[1:] = (least[places[1:]] != least[places[:-1]]) | (places[1:] != places[:-1] + 1)
+    runs = np.flatnonzero(new)
+    return least[places[runs]], places[runs], np.diff(np.append(runs, len(places)))
+
+
+def find_in_window(hashes: np.ndarray, wanted: np.ndarray, start: np.ndarray, width: int, step: int = 1) -> np.ndarray:
+    """First place of each wanted hash in the ``width`` places from ``start`` on, or back from there."""
+    found = np.full(len(wanted), -1)
+    left = np.arange(len(wanted))
+    for k in range(width):
+        hit = hashes[start[left] + k * step] == wanted[left]
+        found[left[hit]] = start[left[hit]] + k * step
+        left = left[~hit]
+    return found
