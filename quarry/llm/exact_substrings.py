@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +16,7 @@ from quarry.sources.tables import fresh_dir, table_path
 LENGTH = 100
 #: Bytes whose least hash names the bucket of a string.
 ANCHOR = 32
-#: Stretches of a bucket that one task sorts together; larger buckets are split by string.
-BUCKET_STRETCHES = 5_000
+#: Suffixes that one task sorts together; buckets with more of them are split by string.
 SUFFIXES_AT_ONCE = 200_000
 
 STRETCH_SCHEMA = "bucket long, content long, doc_id long, start long, n long, repeated boolean, periodic boolean"
@@ -87,7 +87,7 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled = batch.filter(batch.column(5))
         if settled.num_rows:
             yield settled
-        rest = pa.Table.from_batches([batch.filter(pa.compute.invert(batch.column(5)))])
+        rest = pa.Table.from_batches([batch.filter(pc.invert(batch.column(5)))])
         if held is not None:
             rest = pa.concat_tables([held, rest])
         if not rest.num_rows:
@@ -140,39 +140,69 @@ def previous_factors(suffixes: np.ndarray, places: np.ndarray) -> np.ndarray:
     return factors
 
 
+def _runs(doc_id: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and length of each run of neighbouring starts."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start = doc_id[order], start[order]
+    head = np.ones(len(order), bool)
+    head[1:] = (doc_id[1:] != doc_id[:-1]) | (np.diff(start) > 1)
+    heads = np.flatnonzero(head)
+    lasts = np.append(heads[1:], len(order))[: len(heads)] - 1
+    return doc_id[heads], start[heads], start[lasts] - start[heads] + 1
+
+
 def _cut_out(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The bytes of each stretch to compare; a large bucket's stretches string by string."""
+    """The bytes of each stretch to compare.
+
+    A large bucket is cut into single strings, each a bucket of its own. Of equal ones
+    in a slice of text only the first goes on; the others are settled and have no bytes.
+    """
+
+    def rows(text, bucket, doc_id, start, n, begin=None) -> pa.RecordBatch:
+        strings = pa.nulls(len(start), pa.binary())
+        if begin is not None:
+            data = text.data.tobytes()
+            strings = pa.array([data[a:b] for a, b in zip(begin.tolist(), (begin + n - 1 + length).tolist())], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, (bucket, doc_id, start, n)), strings], names=["bucket", "doc_id", "start", "n", "bytes"]
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
         for batch in batches:
             marks = batch.column(2)
             bounds = np.concatenate([[0], np.cumsum([len(m) for m in marks])])
-            bucket, start, n, large = (x.to_numpy(zero_copy_only=False) for x in marks.flatten().flatten())
+            columns = [x.to_numpy(zero_copy_only=False) for x in marks.flatten().flatten()]
             ids = batch.column(0).to_numpy()
             for text in text_slices(batch.column(1)):
-                own = slice(bounds[text.first], bounds[text.last])
+                bucket, start, n, large = (x[bounds[text.first] : bounds[text.last]] for x in columns)
                 doc = np.repeat(np.arange(text.last - text.first), np.diff(bounds[text.first : text.last + 1]))
-                pieces = np.where(large[own], n[own], 1)
-                each = np.repeat(np.arange(len(doc)), pieces)
-                step = np.arange(len(each)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                doc, first = doc[each], start[own][each] + step
-                size = np.where(large[own], 1, n[own])[each] - 1 + length
-                begin = text.offsets[doc] + first
-                fits = begin + size <= text.offsets[doc + 1]
-                doc, first, size, begin, each = (x[fits] for x in (doc, first, size, begin, each))
-                key = np.where(large[own][each], rolling.load(text.data).ranges(begin, begin + size).view(np.int64), bucket[own][each])
-                data = text.data.tobytes()
-                strings = [data[a:b] for a, b in zip(begin.tolist(), (begin + size).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(ids[text.first + doc]), pa.array(first), pa.array(strings, pa.binary())],
-                    names=["bucket", "doc_id", "start", "bytes"],
+                small = np.flatnonzero(~large & (text.offsets[doc] + start + n - 1 + length <= text.offsets[doc + 1]))
+                yield rows(
+                    text, bucket[small], ids[text.first + doc[small]], start[small], n[small], text.offsets[doc[small]] + start[small]
                 )
+                large = np.flatnonzero(large)
+                if not len(large):
+                    continue
+                each = np.repeat(large, n[large])
+                start = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(n[large]) - n[large], n[large])
+                begin = text.offsets[doc[each]] + start
+                fits = begin + length <= text.offsets[doc[each] + 1]
+                doc_id, start, begin = ids[text.first + doc[each]][fits], start[fits], begin[fits]
+                key = rolling.load(text.data).ranges(begin, begin + length).view(np.int64)
+                order = np.lexsort((start, doc_id))
+                _, first = np.unique(key[order], return_index=True)
+                first = order[first]
+                yield rows(text, key[first], doc_id[first], start[first], np.ones(len(first), np.int64), begin[first])
+                later = np.ones(len(key), bool)
+                later[first] = False
+                runs = _runs(doc_id[later], start[later])
+                yield rows(text, runs[0] + runs[1], *runs)
 
     return cut
 
 
-def _matched(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _matched(length: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs of strings that start earlier too, from stretches sorted by bucket."""
 
     def runs(rows: pa.Table) -> pa.RecordBatch:
@@ -190,23 +220,20 @@ def _matched(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         new[1:] = (np.diff(doc_id[by_place]) != 0) | (np.diff(start[by_place]) != 0)
         places = np.empty(len(each), np.int64)
         places[by_place] = np.cumsum(new)
-        hits = by_place[previous_factors(suffixes, places)[by_place] >= length]
-        doc_id, start = doc_id[hits], start[hits]
-        head = np.ones(len(hits), bool)
-        head[1:] = (doc_id[1:] != doc_id[:-1]) | (np.diff(start) > 1)
-        heads = np.flatnonzero(head)
-        lasts = np.append(heads[1:], len(hits))[: len(heads)] - 1
-        return pa.RecordBatch.from_arrays(
-            [pa.array(doc_id[heads]), pa.array(start[heads]), pa.array(start[lasts] - start[heads] + 1)],
-            names=["doc_id", "start", "n"],
-        )
+        hits = previous_factors(suffixes, places) >= length
+        return pa.RecordBatch.from_arrays([*map(pa.array, _runs(doc_id[hits], start[hits]))], names=["doc_id", "start", "n"])
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, suffixes = [], 0
         for batch in batches:
+            settled = pc.is_null(batch.column(4))
+            yield batch.filter(settled).select(["doc_id", "start", "n"])
+            batch = batch.filter(pc.invert(settled))
+            if not batch.num_rows:
+                continue
             waiting.append(batch)
-            suffixes += batch.column(3).nbytes - length * batch.num_rows
-            if suffixes < SUFFIXES_AT_ONCE:
+            suffixes += pc.sum(batch.column(3)).as_py()
+            if suffixes < most:
                 continue
             rows = pa.Table.from_batches(waiting)
             bucket = rows["bucket"].to_numpy()
@@ -214,7 +241,7 @@ def _matched(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             if whole:
                 yield runs(rows.slice(0, whole).combine_chunks())
                 rest = rows.slice(whole).combine_chunks()
-                waiting, suffixes = rest.to_batches(), rest["bytes"].nbytes - length * rest.num_rows
+                waiting, suffixes = rest.to_batches(), pc.sum(rest["n"]).as_py()
         if waiting:
             yield runs(pa.Table.from_batches(waiting).combine_chunks())
 
@@ -256,7 +283,7 @@ def _without_spans(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return remaining
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, suffixes_at_once: int = SUFFIXES_AT_ONCE) -> DataFrame:
     """Each document without the bytes of ``length``-byte strings that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or before in the same one.
@@ -290,7 +317,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     marks = spark.read.schema("bucket long, doc_id long, start long, n long, repeated boolean").parquet(marks_at)
     open_marks = marks.where("not repeated")
-    large = open_marks.groupBy("bucket").count().where(F.col("count") > BUCKET_STRETCHES).select("bucket", F.lit(True).alias("large"))
+    large = (
+        open_marks.groupBy("bucket")
+        .agg(F.sum("n").alias("suffixes"))
+        .where(F.col("suffixes") > suffixes_at_once)
+        .select("bucket", F.lit(True).alias("large"))
+    )
     wanted = (
         open_marks.join(large, "bucket", "left")
         .groupBy("doc_id")
@@ -299,10 +331,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     matches = (
         named.join(wanted, "doc_id")
         .select("doc_id", "text", "marks")
-        .mapInArrow(_cut_out(length), "bucket long, doc_id long, start long, bytes binary")
+        .mapInArrow(_cut_out(length), "bucket long, doc_id long, start long, n long, bytes binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_matched(length), "doc_id long, start long, n long")
+        .mapInArrow(_matched(length, suffixes_at_once), "doc_id long, start long, n long")
     )
     spans = (
         marks.where("repeated")
