@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import checkpointed
 
 
+def smallest_linked(ids: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each id, the smallest one reachable by the links ``rows[i]`` to ``columns[i]``."""
+    least = ids.copy()
+    while True:
+        lower = np.minimum(least[rows], least[columns])
+        if (lower == least[rows]).all() and (lower == least[columns]).all():
+            return least
+        np.minimum.at(least, rows, lower)
+        np.minimum.at(least, columns, lower)
+
+
 def _with_least(pairs: DataFrame) -> DataFrame:
     """Each ``(node, other)`` with the least of the node and all its others as ``least``."""
     least = pairs.groupBy("node").agg(F.min("other").alias("least"))

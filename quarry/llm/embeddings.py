@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, smallest_linked
 from quarry.sources.tables import checkpointed, table_path
 
 TILE_ROWS = 2048
@@ -63,13 +63,7 @@ def _tile_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
         if low == high:
             rows, columns = rows[rows < columns], columns[rows < columns]
         counts = np.bincount(rows, copies[columns], len(ids)) + np.bincount(columns, copies[rows], len(ids))
-        least = ids.copy()
-        while True:
-            lower = np.minimum(least[rows], least[columns])
-            if (lower == least[rows]).all() and (lower == least[columns]).all():
-                break
-            np.minimum.at(least, rows, lower)
-            np.minimum.at(least, columns, lower)
+        least = smallest_linked(ids, rows, columns)
         linked = np.flatnonzero(counts)
         return pa.table({"first_id": ids[linked], "links": counts[linked].astype(np.int64), "least": least[linked]})
 

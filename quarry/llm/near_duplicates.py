@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, smallest_linked
 from quarry.llm.text_arrays import RollingHash, TextSlice, find_words, lower_ascii, mixed, shingles, text_slices
 from quarry.sources.tables import checkpointed, table_path
 
 SHINGLE_WORDS = 5
 #: A pair at similarity 0.85 shares none of 30 bands of 6 values with a chance of 7e-7.
 BANDS, BAND_VALUES = 30, 6
+TILE_ROWS = 500
+#: Shingles in one matrix product.
+MATRIX_COLUMNS = 4096
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, set_hash long, set_check long, bands array<long>"
 
@@ -80,25 +83,43 @@ def _sketcher(size: int, bands: int, values: int) -> Callable[[Iterator[pa.Recor
     return sketch
 
 
-def _confirmer(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling = RollingHash()
-        for batch in batches:
-            both = pa.chunked_array([batch.column(2), batch.column(3)]).combine_chunks()
-            n = batch.num_rows
-            order = np.arange(2 * n).reshape(2, n).T.ravel()
-            for text in text_slices(both.take(pa.array(order)), even=True):
-                hashes, bounds = shingle_sets(text, rolling, size)
-                counts = np.diff(bounds).reshape(-1, 2)
-                pair = np.repeat(np.arange(len(counts)), counts.sum(axis=1))
-                by_pair = np.lexsort((hashes, pair))
-                hashes, pair = hashes[by_pair], pair[by_pair]
-                same = (hashes[1:] == hashes[:-1]) & (pair[1:] == pair[:-1])
-                shared = np.bincount(pair[1:][same], minlength=len(counts))
-                linked = np.flatnonzero(100 * shared >= percent * (counts.sum(axis=1) - shared)) + text.first // 2
-                yield batch.select([0, 1]).take(pa.array(linked))
+def shared_shingles(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Size of the intersection of every two sets, by products of 0-1 matrices.
 
-    return confirm
+    Shingles that only one set has add nothing and are left out.
+    """
+    n = len(bounds) - 1
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    _, column, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = times > 1
+    column, owner = (np.cumsum(common) - 1)[column[common[column]]], owner[common[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((n, n), np.float32)
+    for first in range(0, int(common.sum()), MATRIX_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
+        has = np.zeros((n, MATRIX_COLUMNS), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _tile_links(size: int, percent: int) -> Callable[[pa.Table], pa.Table]:
+    def links(tile: pa.Table) -> pa.Table:
+        rolling, hashes, counts = RollingHash(), [], []
+        for text in text_slices(tile["text"].combine_chunks()):
+            own, bounds = shingle_sets(text, rolling, size)
+            hashes.append(own)
+            counts.append(np.diff(bounds))
+        counts = np.concatenate(counts)
+        shared = shared_shingles(np.concatenate(hashes), np.concatenate([[0], np.cumsum(counts)]))
+        linked = (100 * shared >= percent * (counts[:, None] + counts - shared)) & (counts > 0)
+        ids = tile["first_id"].to_numpy()
+        least = smallest_linked(ids, *np.nonzero(np.triu(linked, 1)))
+        found = np.flatnonzero(least < ids)
+        return pa.table({"first_id": ids[found], "least": least[found]})
+
+    return links
 
 
 def near_duplicates(
@@ -107,6 +128,7 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     bands: int = BANDS,
     band_values: int = BAND_VALUES,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Groups of documents whose sets of word shingles are similar.
 
@@ -115,10 +137,10 @@ def near_duplicates(
     ``component_id`` (the smallest doc_id reachable by links, itself included) and
     ``kept`` (whether that is the document itself).
 
-    Equal sets are one node from the start, so copies are never compared. In each bucket
-    of a band, every member is first compared with the bucket's smallest id; only
-    members that are still in different components are then compared with each other.
-    Every link is confirmed on the whole sets.
+    Equal sets are one node from the start, so copies are never compared. The others are
+    compared on their whole sets in each bucket of a band, once for bands with the same
+    members. A bucket is worked on in tiles of two blocks of about ``tile_rows``
+    documents, which return the smallest linked id of each document and never the pairs.
 
     A document without words has no shingles and no links; one with fewer words than a
     shingle has its whole sequence as its only one. A row without a doc_id is in no
@@ -131,52 +153,32 @@ def near_duplicates(
     named = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = named.groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
     nodes = named.withColumnRenamed("doc_id", "first_id").join(sets, [*same_set, "first_id"], "left_semi")
-    members = nodes.select("first_id", "n_shingles", F.explode("bands").alias("band")).distinct()
-    leaders = (
+    members = nodes.select("first_id", F.explode("bands").alias("band")).distinct()
+    buckets = (
         members.groupBy("band")
-        .agg(F.min(F.struct("first_id", "n_shingles")).alias("leader"), F.count("*").alias("size"))
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("first_id")).alias("ids_hash"),
+            F.min("first_id").alias("least_id"),
+        )
         .where("size > 1")
+        .groupBy("size", "ids_hash", "least_id")
+        .agg(F.min("band").alias("band"))
+        .select("band", F.ceil(F.col("size") / tile_rows).alias("blocks"))
     )
-    members = checkpointed(members.join(leaders.drop("size"), "band"))
-    texts = checkpointed(
-        docs.select(F.col("doc_id").alias("first_id"), "text").join(members.select("first_id").distinct(), "first_id")
+    tiles = (
+        members.join(buckets, "band")
+        .withColumn("block", F.pmod(F.xxhash64("first_id"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "first_id")
     )
-
-    def alike(a: str, b: str) -> F.Column:
-        return 100 * F.least(a, b) >= similar_percent * F.greatest(a, b)
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return checkpointed(
-            with_texts.select("a", "b", "text_a", "text_b").mapInArrow(
-                _confirmer(shingle_words, similar_percent), "a long, b long"
-            )
-        )
-
-    tested = (
-        members.where(F.col("first_id") != F.col("leader.first_id"))
-        .where(alike("n_shingles", "leader.n_shingles"))
-        .select(F.col("leader.first_id").alias("a"), F.col("first_id").alias("b"))
-        .distinct()
+    links = (
+        docs.select(F.col("doc_id").alias("first_id"), "text")
+        .join(tiles, "first_id")
+        .groupBy("band", "low", "high")
+        .applyInArrow(_tile_links(shingle_words, similar_percent), "first_id long, least long")
     )
-    links = confirmed(tested)
     found = connected_components(links)
-    placed = members.join(found, F.col("first_id") == F.col("id"), "left").select(
-        "band", "first_id", "n_shingles", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    mixed_bands = placed.groupBy("band").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    placed = checkpointed(placed.join(mixed_bands.where("low < high").select("band"), "band"))
-    left, right = placed.toDF("band", "a", "n_a", "part_a"), placed.toDF("band", "b", "n_b", "part_b")
-    rest = (
-        left.join(right, "band")
-        .where("a < b and part_a != part_b")
-        .where(alike("n_a", "n_b"))
-        .select("a", "b")
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
-    )
-    found = connected_components(links.union(confirmed(rest)))
-
     components = sets.join(found, F.col("first_id") == F.col("id"), "left").select(
         *same_set, F.coalesce("component_id", "first_id").alias("component_id")
     )
