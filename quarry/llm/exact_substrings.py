@@ -191,11 +191,12 @@ def _cut_out(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 doc_id, start, begin = ids[text.first + doc[each]][fits], start[fits], begin[fits]
                 key = rolling.load(text.data).ranges(begin, begin + length).view(np.int64)
                 order = np.lexsort((start, doc_id))
-                _, first = np.unique(key[order], return_index=True)
+                _, first, place = np.unique(key[order], return_index=True, return_inverse=True)
                 first = order[first]
                 yield rows(text, key[first], doc_id[first], start[first], np.ones(len(first), np.int64), begin[first])
-                later = np.ones(len(key), bool)
-                later[first] = False
+                head = np.empty(len(key), np.int64)
+                head[order] = first[place]
+                later = (doc_id != doc_id[head]) | (start != start[head])
                 runs = _runs(doc_id[later], start[later])
                 yield rows(text, runs[0] + runs[1], *runs)
 

@@ -90,7 +90,7 @@ def fit_link(rows: Rows, earlier: np.ndarray, truth: np.ndarray) -> Link:
     """
     n_features = 1 << FEATURE_BITS
     lengths = np.diff(rows.bounds)
-    share = np.clip(truth.mean() if len(truth) else 0.5, 1e-3, 1 - 1e-3)
+    share = np.clip(truth.mean() if len(truth) else 0.0, 1e-3, 1 - 1e-3)
     odds = float(np.log(share / (1 - share)))
     positive = np.bincount(rows.features, np.repeat(truth, lengths), n_features)
     other = np.bincount(rows.features, minlength=n_features) - positive
