@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -122,21 +123,19 @@ def test_shared_passages_are_found_and_cut(docs):
     found = repeated_passages(docs)
     for r in found.collect():
         assert r.copy_of < r.doc_id and r.component_id <= r.copy_of and r.n_words >= 40
-    counts = {}
-    for text in rows.values():
-        words = (text or "").split()
-        for g in {tuple(words[k : k + 50]) for k in range(len(words) - 49)}:
-            counts[g] = counts.get(g, 0) + 1
-    assert max(counts.values()) > 1
-    left = {}
-    for r in remove_passages(docs.where("doc_id is not null").distinct(), found).collect():
-        assert (r.shard, r.kept) == (1, "x")
-        words = (r.text or "").split()
-        for g in {tuple(words[k : k + 50]) for k in range(len(words) - 49)}:
-            left[g] = left.get(g, 0) + 1
-    repeated = [g for g, n in counts.items() if n > 1]
-    assert max(left.values()) == 1
-    assert np.mean([g in left for g in repeated]) > 0.9  # the first copy stays
+    cut = remove_passages(docs.where("doc_id is not null").distinct(), found).collect()
+    assert {(r.shard, r.kept) for r in cut} == {(1, "x")}
+
+    def documents_with(texts, size):
+        runs = [(text or "").split() for text in texts]
+        return Counter(g for w in runs for g in {tuple(w[k : k + size]) for k in range(len(w) - size + 1)})
+
+    assert max(documents_with(rows.values(), 50).values()) > 1
+    assert max(documents_with([r.text for r in cut], 50).values()) == 1
+    # The first copy stays; only words around edits of later copies may be lost.
+    left = documents_with([r.text for r in cut], 5)
+    repeated = [g for g, n in documents_with(rows.values(), 5).items() if n > 1]
+    assert np.mean([g in left for g in repeated]) > 0.9
 
 
 @pytest.mark.parametrize("tile_rows", [2048, 20])
