@@ -79,7 +79,7 @@ def first_path_segment(path: Column | str) -> Column:
 
 
 # Optionally signed ASCII integer, whole string.
-ASCII_INT_PATTERN = r"^[+-]?[0-9]+$"
+ASCII_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def ascii_int(text: Column | str) -> Column:

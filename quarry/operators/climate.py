@@ -174,7 +174,7 @@ def series_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 10_000
 
 
 def value_summary(values: DataFrame, col: str, prefix: str = "", exact: bool = False) -> DataFrame:

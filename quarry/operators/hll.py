@@ -13,19 +13,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import murmur_batch
 from quarry.functions.murmur import (
-    MASK32,
     murmur3_32,
-    murmur3_blocks,
-    murmur3_from_blocks,
     register_index,
     sketch_rank,
 )
 from quarry.operators.hashing import check_power_of_two
-from quarry.sources.tables import ship_package
+
+# The kernel travels with the task, so workers need not have this package.
+cloudpickle.register_pickle_by_value(murmur_batch)
 
 # Relative standard error of the estimator for m registers: 1.04 / sqrt(m).
 SIGMA_FACTOR = 1.04
@@ -116,10 +117,6 @@ def estimate(registers: DataFrame, m: int | Column, by: Sequence[str] = ()) -> D
                         cols["estimate"].alias("estimate"))
 
 
-# Largest register table (seeds × m) one task keeps while sweeping seeds in NumPy.
-SWEEP_TASK_REGISTERS = 1 << 26
-
-
 def seed_sweep_registers(
     words: DataFrame, base: int, n_seeds: int, m: int, word_col: str = "word"
 ) -> DataFrame:
@@ -129,40 +126,21 @@ def seed_sweep_registers(
     kernel over Arrow batches, which folds a whole (seeds × words) block per
     step; each task reduces its registers to one maximum per (seed, register)
     before Spark shuffles and merges them. Registers with r = 0 are omitted,
-    which the estimator treats the same as present zeros.
+    which the estimator treats the same as present zeros. A task keeps
+    ``n_seeds * m`` bytes of registers.
     """
     check_power_of_two(m)
     if n_seeds < 0:
         raise ValueError(f"n_seeds must be non-negative, got {n_seeds}")
-    if n_seeds * m > SWEEP_TASK_REGISTERS:
-        return _seed_sweep_registers_expr(words, base, n_seeds, m, word_col)
     vocab = words.select(F.col(word_col).alias("word")).dropDuplicates(["word"])
     base_, n_, m_ = int(base), int(n_seeds), int(m)
 
     def sweep(batches):
-        from quarry.functions.murmur_batch import seed_sweep_partition
+        return murmur_batch.seed_sweep_partition(batches, base_, n_, m_)
 
-        return seed_sweep_partition(batches, base_, n_, m_)
-
-    ship_package(words.sparkSession)
     partial = vocab.mapInArrow(sweep, "idx int, j bigint, r int")
     return partial.groupBy("idx", "j").agg(F.max("r").alias("r"))
 
 
-def _seed_sweep_registers_expr(words: DataFrame, base: int, n_seeds: int, m: int, word_col: str) -> DataFrame:
-    """Seed sweep with Spark expressions only, for register tables too large for one task."""
-    blocks = words.select(word_col).dropDuplicates([word_col]).select(murmur3_blocks(word_col).alias("_b"))
-    indexes = F.sequence(F.lit(0), F.lit(n_seeds - 1)) if n_seeds > 0 else F.array().cast("array<int>")
-    per_seed = blocks.select("_b", F.explode(indexes).alias("idx"))
-    seed_c = (F.lit(int(base)).cast("bigint") + F.col("idx")).bitwiseAND(F.lit(MASK32))
-    h = F.col("_h")
-    return (
-        per_seed.withColumn("_h", murmur3_from_blocks(F.col("_b"), seed_c))
-        .select("idx", register_index(h, m).alias("j"), sketch_rank(h, m).alias("r"))
-        .groupBy("idx", "j")
-        .agg(F.max("r").alias("r"))
-    )
-
-
 def sigma(m: int) -> float:
     return SIGMA_FACTOR / math.sqrt(m)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS, tokens
+from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import words as W
 from quarry.sources.corpus import read_corpus_lines, read_text_lines, whole_files
 
@@ -39,7 +39,8 @@ TOP_WORDS_BY_DATASET_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY count DESC, word) <= 10"
 )
 DISTINCT_WORDS_EXACT_SQL = (
-    f"SELECT dataset, count(*)::BIGINT AS true_n FROM ({WORD_COUNT_BY_DATASET_SQL}) GROUP BY dataset"
+    f"SELECT dataset, count(word)::BIGINT AS true_n FROM (SELECT DISTINCT dataset FROM ({CORPUS_LINES_SQL})) "
+    f"LEFT JOIN ({WORD_COUNT_BY_DATASET_SQL}) USING (dataset) GROUP BY dataset"
 )
 CORPUS_FILE_COUNT_SQL = (
     f"SELECT dataset, count(DISTINCT path)::BIGINT AS n_files FROM ({CORPUS_LINES_SQL}) GROUP BY dataset"
@@ -138,9 +139,14 @@ def word_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_words_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact distinct tokens per dataset."""
-    counts = word_count_by_dataset(spark, tables_dir)
-    return counts.groupBy("dataset").agg(F.count(F.lit(1)).alias("true_n"))
+    """Exact distinct tokens of each dataset that has a corpus file; 0 without tokens."""
+    counts = word_count_by_dataset(spark, tables_dir).groupBy("dataset").agg(F.count(F.lit(1)).alias("true_n"))
+    return corpus_datasets(spark, tables_dir).join(counts, "dataset", "left").fillna(0, ["true_n"])
+
+
+def corpus_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The datasets that have a corpus file."""
+    return read_corpus_lines(spark, tables_dir).select("dataset").distinct()
 
 
 def corpus_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

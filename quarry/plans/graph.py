@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import graph as G
-from quarry.sources.follows import comma_separated_degrees, follow_quarantine, parse_follow_lines
-from quarry.sources.tables import read_table
+from quarry.sources.follows import classified_follow_lines, comma_separated_degrees, follow_quarantine, parse_follow_lines
+from quarry.sources.tables import read_table, split_valid
 
 
 # DuckDB statements that state the same results over the raw tables, used to check the jobs.
@@ -76,9 +76,15 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_follow_lines(read_table(spark, tables_dir, "follow_lines"))
 
 
+def _loaded_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid adjacency records; invalid lines are written to the job's folder."""
+    records, _ = split_valid(classified_follow_lines(read_table(spark, tables_dir, "follow_lines")), "follow-lines")
+    return records.drop("line")
+
+
 def scan_adjacency_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid adjacency records: ``file_name, line_no, user_id, follows``."""
-    return _records(spark, tables_dir)
+    return _loaded_records(spark, tables_dir)
 
 
 def follow_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,13 +116,13 @@ def out_degree_summary(spark: SparkSession, tables_dir: str, comma_only: bool =
     if comma_only:
         degrees = comma_separated_degrees(read_table(spark, tables_dir, "follow_lines"))
     else:
-        degrees = G.out_degree(_records(spark, tables_dir))
+        degrees = G.out_degree(_loaded_records(spark, tables_dir))
     return G.degree_summary(degrees, "n_records")
 
 
 def in_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most followed user, mean in-degree and users with no followers."""
-    return G.degree_summary(G.in_degree(_records(spark, tables_dir)), "n_users")
+    return G.degree_summary(G.in_degree(_loaded_records(spark, tables_dir)), "n_users")
 
 
 def max_degree_user(spark: SparkSession, tables_dir: str) -> DataFrame:

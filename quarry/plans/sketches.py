@@ -23,9 +23,10 @@ from quarry.functions.murmur import (
 from quarry.operators import hll as L
 from quarry.operators import words as W
 from quarry.operators.hashing import check_power_of_two
+from quarry.plans.corpus import corpus_datasets
 from quarry.sources.corpus import read_corpus_lines
 from quarry.sources.csv_sink import read_result_csv, write_result_csv
-from quarry.sources.tables import bounded_broadcast, checkpointed, fresh_dir, read_table
+from quarry.sources.tables import checkpointed, fresh_dir, read_table
 
 DEFAULT_SEED = 0
 DEFAULT_M = 1024
@@ -33,8 +34,6 @@ STUDY_SEED = 0x9747B28C
 STUDY_DATASET = "small"
 STUDY_SEEDS = 1000
 HISTOGRAM_BINS = 40
-# Parameter grids are broadcast only up to this many rows; larger grids are shuffled.
-GRID_BROADCAST_ROWS = 100_000
 
 
 def _words(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -88,10 +87,13 @@ def hll_sketch_by_dataset(
     per_dataset = L.sketch_registers(_words(spark, tables_dir, keep=("dataset",)), seed, m, by=("dataset",))
     merged = L.merge_registers(per_dataset).withColumn("dataset", F.lit(None).cast("string"))
     both = per_dataset.unionByName(merged.select("dataset", "j", "r"))
-    est = L.estimate(both, m, by=("dataset",))
-    set_regs = both.groupBy("dataset").agg(F.count_if(F.col("r") > 0).alias("n_registers"))
-    return est.join(set_regs, on=est["dataset"].eqNullSafe(set_regs["dataset"])).select(
-        est["dataset"], "n_registers", _rounded(F.col("estimate")).alias("estimate")
+    est = L.estimate(both, m, by=("dataset",)).withColumnRenamed("dataset", "of")
+    whole = spark.range(1).select(F.lit(None).cast("string").alias("dataset"))
+    datasets = corpus_datasets(spark, tables_dir).union(whole)
+    return datasets.join(est, F.col("dataset").eqNullSafe(F.col("of")), "left").select(
+        "dataset",
+        F.coalesce(F.col("m") - F.col("n_zero"), F.lit(0)).cast("bigint").alias("n_registers"),
+        _rounded(F.coalesce("estimate", F.lit(0.0))).alias("estimate"),
     )
 
 
@@ -112,10 +114,11 @@ def dataset_sketches(spark: SparkSession, tables_dir: str, lg_k: int = FAST_SKET
 
 
 def approx_distinct_words_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct words per dataset from one-pass mergeable sketches."""
-    return dataset_sketches(spark, tables_dir).select(
+    """Distinct words of each dataset that has a corpus file, from one-pass mergeable sketches."""
+    estimates = dataset_sketches(spark, tables_dir).select(
         "dataset", F.hll_sketch_estimate("sketch").cast("double").alias("estimate")
     )
+    return corpus_datasets(spark, tables_dir).join(estimates, "dataset", "left").fillna(0.0, ["estimate"])
 
 
 def _true_counts(words: DataFrame) -> DataFrame:
@@ -126,10 +129,10 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Estimate and exact count for every (dataset, seed, m) row of the sketch parameter grid.
 
     Distinct words per dataset are paired with their grid rows by an equi-join on
-    the dataset (the grid is broadcast after a size check), so every grid row's
-    sketch is built by one grouped aggregate. Writes the grid as CSV.
+    the dataset, so every grid row's sketch is built by one grouped aggregate. Only
+    the grid's datasets are tokenized. Writes the grid as CSV.
     """
-    grid = read_table(spark, tables_dir, "sketch_params", parameters=True).select("dataset", "seed", "m")
+    grid = read_table(spark, tables_dir, "sketch_params").select("dataset", "seed", "m")
     keys = grid.dropDuplicates(["dataset", "seed", "m"])
     m_ok = (
         (F.col("m") >= 1)
@@ -137,13 +140,14 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
         & (F.col("m").bitwiseAND(F.col("m") - 1) == 0)
         & parse_hex_seed("seed").isNotNull()
     )
+    lines = read_corpus_lines(spark, tables_dir).join(grid.select("dataset").distinct(), "dataset", "left_semi")
     # Each distinct word's blocks are mixed once; the grid join only adds the seed fold.
     words = (
-        _words(spark, tables_dir, keep=("dataset",))
+        W.words(lines, keep=("dataset",))
         .dropDuplicates(["dataset", "word"])
         .select("dataset", murmur3_blocks("word").alias("_b"))
     )
-    paired = words.join(bounded_broadcast(keys.filter(m_ok), GRID_BROADCAST_ROWS), "dataset")
+    paired = words.join(keys.filter(m_ok), "dataset")
     by = ("dataset", "seed", "m")
     h = F.col("_h")
     regs = (
@@ -153,7 +157,7 @@ def hll_accuracy_grid(spark: SparkSession, tables_dir: str, output_dir: str | No
         .agg(F.max("r").alias("r"))
     )
     est = L.estimate(regs, F.col("m"), by=by).select(*by, "estimate")
-    truth = _true_counts(_words(spark, tables_dir, keep=("dataset",)))
+    truth = _true_counts(W.words(lines, keep=("dataset",)))
     result = (
         grid.join(est, list(by), "left")
         .join(truth, "dataset", "left")

@@ -29,7 +29,7 @@ def relative_path(file_uri: Column | str, root: str, encoded: bool = True) -> Co
     base = root.rstrip("/").removeprefix("file:")
     while base.startswith("//"):
         base = base[1:]
-    return F.substring(decoded, len(base) + 2, 1 << 30)
+    return F.substr(decoded, F.lit(len(base) + 2))
 
 
 def corpus_lines(lines: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     has_colon = F.instr(line, ":") > 0
     user_tokens = tokens(F.substring_index(line, ":", 1))
-    after = F.substring(line, F.instr(line, ":") + 1, F.lit(1 << 30))
+    after = F.substr(line, F.instr(line, ":") + 1)
     follow_ids = _id_list(tokens(F.regexp_replace(after, ",", " ")))
     user_ids = _id_list(user_tokens)
     return (
@@ -36,6 +36,19 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
 
 
+def classified_follow_lines(lines: DataFrame) -> DataFrame:
+    """All lines but blank ones, parsed, with a ``valid`` flag; valid ones do not carry their text."""
+    valid = F.coalesce("_ok", F.lit(False))
+    return _classified(lines).select(
+        "file_name",
+        "line_no",
+        F.col("_uid").alias("user_id"),
+        F.when(valid, F.col("_ids")).alias("follows"),
+        F.when(~valid, F.col("line")).alias("line"),
+        valid.alias("valid"),
+    )
+
+
 def parse_follow_lines(lines: DataFrame) -> DataFrame:
     """Valid adjacency records: ``file_name, line_no, user_id, follows`` (ids in line order)."""
     return (
@@ -63,7 +76,7 @@ def comma_separated_degrees(lines: DataFrame) -> DataFrame:
     :func:`follow_quarantine`).
     """
     line = F.col("line")
-    after = F.substring(line, F.instr(line, ":") + 1, F.lit(1 << 30))
+    after = F.substr(line, F.instr(line, ":") + 1)
     pieces = F.filter(F.split(after, ",", -1), lambda p: ~is_blank(p))
     user = tokens(F.substring_index(line, ":", 1))
     return (

@@ -12,29 +12,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, parameters: bool = False) -> DataFrame:
-    """Read table ``name``; a missing location fails here, before any work is planned.
-
-    Data tables are spread over the cores (see :func:`spread`); ``parameters``
-    marks a small table of settings or test cases that is read as it is.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return df if parameters else spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as a few large row groups scans in a few tasks, which would
-    leave most cores idle during row-wise parsing and tokenizing. Such scans are
-    spread round-robin over the default parallelism; a scan that already has
-    enough splits (any large table) is left as it is, so no shuffle is added.
-    """
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name``; a missing location fails here, before any work is planned."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -68,50 +48,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so the planner falls back to a shuffle join.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per Spark application).
+def split_valid(classified: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed lines once, partitioned by their ``valid`` flag, and read both parts back.
 
-    Jobs that run Python inside tasks need the package on every executor. It is
-    zipped into the shared folder and added with ``addPyFile``, which Spark copies
-    to each executor and puts on the workers' import path.
+    Returns the valid and the invalid rows. The invalid ones stay in the job's folder
+    under the shared folder, as its quarantine.
     """
-    import os
-    import zipfile
-
-    import quarry
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(quarry.__file__))
-    folder = fresh_dir(spark, "pyfiles")
-    if "://" in folder and not folder.startswith("file:"):
-        # A cluster filesystem: the package is expected to be deployed with --py-files.
-        _SHIPPED.add(app)
-        return
-    local = folder.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = f"{local}/quarry.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(dirpath, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    spark = classified.sparkSession
+    path = fresh_dir(spark, purpose)
+    classified.write.partitionBy("valid").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
+    return stored.where("valid").drop("valid"), stored.where("not valid").drop("valid")

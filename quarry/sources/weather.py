@@ -8,11 +8,10 @@ temperatures and dates are then parsed strictly, so a bad field becomes null
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.functions.parsing import parse_double
 from quarry.sources.csv_sink import READ_NULL_MARKER
-from quarry.sources.tables import spread, table_path
+from quarry.sources.tables import table_path
 
 RAW_TEXT_COLUMNS = ("station", "station_name", "obs_date", "tmax", "tmin")
 RAW_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
@@ -20,7 +19,7 @@ RAW_TEXT_SCHEMA = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
 
 def read_weather_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five fields the climate job uses, read with an explicit all-text schema."""
-    return spread(spark.read.schema(RAW_TEXT_SCHEMA).parquet(table_path(tables_dir, "weather_daily")))
+    return spark.read.schema(RAW_TEXT_SCHEMA).parquet(table_path(tables_dir, "weather_daily"))
 
 
 def typed_weather(raw: DataFrame) -> DataFrame:

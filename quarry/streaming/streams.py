@@ -24,7 +24,7 @@ from quarry.operators.graph import in_degree
 from quarry.sources.corpus import corpus_lines
 from quarry.sources.follows import follow_quarantine, parse_follow_lines
 from quarry.sources.rentals import typed_rentals
-from quarry.sources.tables import fresh_dir, spread, table_path
+from quarry.sources.tables import fresh_dir, table_path
 
 SKETCH_SEED = 0x9747B28C
 SKETCH_M = 1024
@@ -176,7 +176,7 @@ def hll_sketch_stream_job(
     schema = "dataset string, j bigint, r int"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        words = W.words(corpus_lines(spread(df)), keep=("dataset",))
+        words = W.words(corpus_lines(df), keep=("dataset",))
         fresh = L.sketch_registers(words, seed, m, by=("dataset",))
         previous = _read_outputs(spark, out, schema).filter(F.col("batch") < batch_id)
         last = previous.agg(F.max("batch")).scalar()
@@ -245,9 +245,8 @@ def in_degree_stream_job(
     partial_out, quarantine_out = run.output("partials"), run.output("quarantine")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        batch = spread(df)
-        _write_batch(follow_quarantine(batch), quarantine_out, batch_id)
-        _write_batch(in_degree(parse_follow_lines(batch)), partial_out, batch_id)
+        _write_batch(follow_quarantine(df), quarantine_out, batch_id)
+        _write_batch(in_degree(parse_follow_lines(df)), partial_out, batch_id)
 
     _run(lines, run, "append", on_batch)
     partials = _read_outputs(spark, partial_out, "user_id bigint, degree bigint")

@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from quarry.functions.murmur import murmur3_blocks, murmur3_from_blocks, register_index, sketch_rank
 from quarry.operators import hll as L
 from quarry.plans import sketches as S
 
@@ -50,7 +51,14 @@ def test_vectorised_sweep_equals_expression_sweep(spark):
     # Made-up words for the test, with multi-byte and long entries.
     words = spark.createDataFrame([(f"wörd{i}" + "x" * (i % 37),) for i in range(700)] + [("",), ("🌿",)], "word string")
     fast = L.seed_sweep_registers(words, 0xFFFFFFF0, 40, 128)
-    slow = L._seed_sweep_registers_expr(words, 0xFFFFFFF0, 40, 128, "word")
+    seeds = spark.range(40).select(F.col("id").cast("int").alias("idx"))
+    h = murmur3_from_blocks(murmur3_blocks("word"), (F.lit(0xFFFFFFF0) + F.col("idx")).bitwiseAND(F.lit(0xFFFFFFFF)))
+    slow = (
+        words.crossJoin(seeds)
+        .select("idx", register_index(h, 128).alias("j"), sketch_rank(h, 128).alias("r"))
+        .groupBy("idx", "j")
+        .agg(F.max("r").alias("r"))
+    )
     a = {(r["idx"], r["j"]): r["r"] for r in fast.collect()}
     b = {(r["idx"], r["j"]): r["r"] for r in slow.filter(F.col("r") > 0).collect()}
     assert a == b

@@ -75,3 +75,31 @@ def test_empty_first_field_keeps_every_field(spark):
     df = planet_lines(spark, [",Alpha,b,1,1,7,2000", ",,,,,3"])
     got = {r["line_no"]: (r["constellation"], r["star"], r["mineral_value"]) for r in parse_planet_lines(df).collect()}
     assert got == {1: ("", "Alpha", 7), 2: ("", "", 3)}
+
+
+def test_planet_lines_that_are_hard_to_parse(spark):
+    # Made-up lines for the test: long and unclosed quotes, a carriage return, empty names, extra fields.
+    long_name = "x" * 60_000
+    lines = {
+        1: f'"{long_name}, the ""Long""",Prime,b,1,1,7,1996',
+        2: '"Vel, the Lesser,Prime,b,1,1,29,1996',
+        3: "Vel,Prime,b,1,1,7\r",
+        4: ",,b,1,1,7,1996",
+        5: "Vel,Prime,b,1,1,8,1996,note,more",
+        6: "Vel,Prime,b,1",
+        7: "",
+    }
+    df = spark.createDataFrame([("f", n, s) for n, s in lines.items()], "file_name string, line_no long, line string")
+    got = {r.line_no: (r.constellation, r.star, r.mineral_value) for r in parse_planet_lines(df).collect()}
+    assert got == {1: (f'{long_name}, the "Long"', "Prime", 7), 4: ("", "", 7), 5: ("Vel", "Prime", 8)}
+    assert {r.line_no: r.line for r in planet_quarantine(df).collect()} == {n: lines[n] for n in (2, 3, 6, 7)}
+
+
+def test_minerals_job_writes_its_quarantine(spark, data_dir):
+    from quarry.plans.minerals import minerals_job, planet_line_quarantine
+
+    tables = f"{data_dir}/sf0.01"
+    job = minerals_job(spark, tables)
+    assert job.quarantine.inputFiles()
+    expected = planet_line_quarantine(spark, tables).collect()
+    assert sorted(job.quarantine.collect()) == sorted(expected)
