@@ -161,3 +161,21 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).count() == remove_repeated_strings(docs).count() == repeated_passages(docs).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_passages_deep_in_long_texts_and_in_text_that_repeats_itself(spark):
+    def words(name, n):
+        return [f"{name}{k}é" for k in range(n)]
+
+    shared, line = words("s", 60), words("r", 7)
+    texts = {
+        1: words("a", 500) + shared + words("b", 300),
+        2: words("c", 900) + shared + words("d", 20),
+        3: words("e", 30) + line * 20,
+        4: words("f", 200) + line * 17 + words("g", 200),
+    }
+    found = repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string"))
+    covered = {i: set() for i in texts}
+    for r in found.collect():
+        covered[r.doc_id] |= set(range(r.start_word, r.start_word + r.n_words))
+    assert covered == {1: set(), 2: set(range(900, 960)), 3: set(), 4: set(range(200, 319))}
