@@ -15,6 +15,8 @@ from quarry.sources.tables import checkpointed, table_path
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+#: Words at each end of a line by which an edited copy of it is still known.
+END_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -35,8 +37,8 @@ def _first_of_kind(owner: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np
 def measure(text: TextSlice, rolling: RollingHash, over_words: RollingHash) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """The measures of each document, and its lines that have a word.
 
-    The lines come as owner, hash and number of words. A line's hash is made of its
-    words in lower case, so spacing and capitals do not matter.
+    The lines come as owner, hash, hashes of the first and the last words, and number of
+    words. Hashes are made of words in lower case, so spacing and capitals do not matter.
     """
     data, offsets = text.data, text.offsets
     n_docs = len(offsets) - 1
@@ -75,15 +77,17 @@ def measure(text: TextSlice, rolling: RollingHash, over_words: RollingHash) -> t
 
     over_words.load(rolling.load(lower_ascii(data)).ranges(words.starts, words.ends))
     normalised = over_words.ranges(first_word, last_word)
+    head = over_words.ranges(first_word, np.minimum(first_word + END_WORDS, last_word))
+    tail = over_words.ranges(np.maximum(last_word - END_WORDS, first_word), last_word)
     measures = np.stack([n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words])
-    return measures, (line_owner, normalised, last_word - first_word)
+    return measures, (line_owner, normalised, head, tail, last_word - first_word)
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rolling, over_words = RollingHash(), RollingHash()
     for batch in batches:
         for text in text_slices(batch.column("text")):
-            measures, (owner, line, words) = measure(text, rolling, over_words)
+            measures, (owner, line, head, tail, words) = measure(text, rolling, over_words)
             ends = np.searchsorted(owner, np.arange(text.last - text.first + 1)).astype(np.int32)
             rows = batch.slice(text.first, text.last - text.first)
             yield pa.RecordBatch.from_arrays(
@@ -92,10 +96,10 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.column("host"),
                     rows.column("text_hash"),
                     *map(pa.array, measures),
-                    pa.ListArray.from_arrays(ends, line.view(np.int64)),
-                    pa.ListArray.from_arrays(ends, words.astype(np.int64)),
+                    *(pa.ListArray.from_arrays(ends, x.view(np.int64)) for x in (line, head, tail)),
+                    pa.ListArray.from_arrays(ends, words.astype(np.int32)),
                 ],
-                names=["doc_id", "host", "text_hash", *MEASURES, "lines", "line_words"],
+                names=["doc_id", "host", "text_hash", *MEASURES, "line", "head", "tail", "words"],
             )
 
 
@@ -108,46 +112,63 @@ def quality_verdicts(
 ) -> DataFrame:
     """Measures and a verdict for each row of ``docs``.
 
-    A line is boilerplate if at least ``min_documents`` different texts of a host have
-    it and they are more than ``max_share`` of the host's texts. Copies of a text count
-    once, so a document is not rejected for being copied. A document is rejected if it
-    has under 20 words, if over 30 percent of its words lie in 8-word windows that it
-    repeats (``base_failed``), or if under 20 words or under ``min_left_share`` of its
-    words are left without its boilerplate lines.
+    A line is boilerplate if at least ``min_documents`` different texts of a host have it
+    beside text of their own, and they are more than ``max_share`` of the host's texts. A
+    text has that if at least ``min_left_share`` of its words lie in lines that fewer
+    texts have, also edited. So copies of a document, edited or not, never make its lines
+    boilerplate, however many there are.
+
+    A document is rejected if it has under 20 words, if over 30 percent of its words lie
+    in 8-word windows that it repeats (``base_failed``), or if under 20 words or under
+    ``min_left_share`` of its words are left without its boilerplate lines.
 
     Returns ``doc_id``, the measures, ``base_failed``, ``n_line_words_removed`` and
     ``kept``. A null text has no words, and so fails; rows without a host form one host;
     repeated rows get equal results.
     """
     measured = checkpointed(
-        docs.select("doc_id", F.col(host).cast("string").alias("host"), F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(
+        docs.select("doc_id", F.xxhash64(host).alias("host"), F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
             _measured,
-            "doc_id long, host string, text_hash long, "
+            "doc_id long, host long, text_hash long, "
             + ", ".join(f"{m} long" for m in MEASURES)
-            + ", lines array<long>, line_words array<long>",
+            + ", line array<long>, head array<long>, tail array<long>, words array<int>",
         )
     )
     texts = measured.dropDuplicates(["host", "text_hash"])
     hosts = texts.groupBy("host").agg(F.count("*").alias("host_texts"))
-    lines = texts.select("host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
-    )
-    common = (
-        texts.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-        .groupBy("host", "line")
+    common_ends = (
+        texts.select("host", F.explode(F.array_union("head", "tail")).alias("end"))
+        .groupBy("host", "end")
         .agg(F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= min_documents)
+        .select("host", "end")
+    )
+    lines = texts.select("host", "text_hash", "n_words", F.posexplode(F.arrays_zip("line", "head", "tail", "words")).alias("at", "l"))
+    common = checkpointed(
+        lines.select("host", "text_hash", "n_words", "at", "l.line", "l.words", F.explode(F.array_distinct(F.array("l.head", "l.tail"))).alias("end"))
+        .join(common_ends, ["host", "end"])
+        .groupBy("host", "text_hash", "at")
+        .agg(*(F.first(c).alias(c) for c in ("n_words", "line", "words")))
+    )
+    with_own_text = (
+        common.groupBy("host", "text_hash")
+        .agg(F.first("n_words").alias("n_words"), F.sum("words").alias("common_words"))
+        .where(F.col("n_words") - F.col("common_words") >= min_left_share * F.col("n_words"))
     )
     boilerplate = (
-        common.alias("c")
-        .join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
+        common.join(with_own_text, ["host", "text_hash"], "left_semi")
+        .select("host", "text_hash", "line")
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= min_documents)
+        .join(hosts, "host")
         .where(F.col("n_texts") > max_share * F.col("host_texts"))
-        .select(F.col("c.host").alias("at"), F.col("line").alias("common_line"))
+        .select("host", "line")
     )
     removed = (
-        lines.join(boilerplate, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("common_line")))
-        .groupBy(F.col("host").alias("at"), F.col("text_hash").alias("of_text"))
+        common.join(boilerplate, ["host", "line"])
+        .groupBy("host", "text_hash")
         .agg(F.sum("words").alias("n_line_words_removed"))
     )
     left = F.col("n_words") - F.col("n_line_words_removed")
@@ -155,7 +176,7 @@ def quality_verdicts(
         (left < MIN_WORDS) | (left < min_left_share * F.col("n_words"))
     )
     return (
-        measured.join(removed, F.col("host").eqNullSafe(F.col("at")) & (F.col("text_hash") == F.col("of_text")), "left")
+        measured.join(removed, ["host", "text_hash"], "left")
         .withColumn("n_line_words_removed", F.coalesce("n_line_words_removed", F.lit(0)))
         .withColumn(
             "base_failed",

@@ -61,6 +61,21 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {99}
 
 
+def test_edited_copies_do_not_make_boilerplate(spark):
+    # Made-up copies of one text of twelve lines, each with another word or line changed.
+    words = [[f"w{k}x{j}" for j in range(20)] for k in range(12)]
+    rows = [(0, "S", "\n".join(map(" ".join, words)))]
+    for k in range(1, 60):
+        copy = [list(line) for line in words]
+        if k % 2:
+            copy[k % 12][k % 20] = f"edit{k}"
+        else:
+            copy[k % 12] = [f"new{k}"] * 3
+        rows.append((k, "S", "\n".join(map(" ".join, copy))))
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert all(r.kept and r.n_line_words_removed == 0 for r in got)
+
+
 def test_languages_of_held_out_documents(docs):
     names, prototypes = language_prototypes(docs.where("doc_id % 3 != 1"))
     rows = predict_languages(docs.where("doc_id % 3 = 1 or doc_id is null or doc_id > 9000"), names, prototypes).collect()
