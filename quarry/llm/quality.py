@@ -107,16 +107,16 @@ def quality_verdicts(
     docs: DataFrame,
     host: str = "source",
     min_documents: int = 10,
-    max_share: float = 0.2,
     min_left_share: float = 0.3,
 ) -> DataFrame:
     """Measures and a verdict for each row of ``docs``.
 
     A line is boilerplate if at least ``min_documents`` different texts of a host have it
-    beside text of their own, and they are more than ``max_share`` of the host's texts. A
-    text has that if at least ``min_left_share`` of its words lie in lines that fewer
-    texts have, also edited. So copies of a document, edited or not, never make its lines
-    boilerplate, however many there are.
+    beside text of their own. The number is the same for hosts of any size, so a notice on
+    a small part of a large host counts too. A text has its own if at least
+    ``min_left_share`` of its words lie in lines that fewer texts have, also edited. So
+    copies of a document, edited or not, never make its lines boilerplate, however many
+    there are.
 
     A document is rejected if it has under 20 words, if over 30 percent of its words lie
     in 8-word windows that it repeats (``base_failed``), or if under 20 words or under
@@ -135,7 +135,6 @@ def quality_verdicts(
         )
     )
     texts = measured.dropDuplicates(["host", "text_hash"])
-    hosts = texts.groupBy("host").agg(F.count("*").alias("host_texts"))
     common_ends = (
         texts.select("host", F.explode(F.array_union("head", "tail")).alias("end"))
         .groupBy("host", "end")
@@ -162,8 +161,6 @@ def quality_verdicts(
         .groupBy("host", "line")
         .agg(F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= min_documents)
-        .join(hosts, "host")
-        .where(F.col("n_texts") > max_share * F.col("host_texts"))
         .select("host", "line")
     )
     removed = (

@@ -61,6 +61,15 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {99}
 
 
+def test_boilerplate_of_a_few_pages_of_a_large_host(spark):
+    # Made-up pages: a notice on 30 of 1,000, and one page with little else.
+    notice = " ".join(f"notice{j}" for j in range(24))
+    rows = [(k, "S", f"{notice}\n" * (k < 30) + " ".join(f"w{k}x{j}" for j in range(60))) for k in range(1000)]
+    rows.append((1000, "S", f"{notice}\nonly this"))
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {1000}
+
+
 def test_edited_copies_do_not_make_boilerplate(spark):
     # Made-up copies of one text of twelve lines, each with another word or line changed.
     words = [[f"w{k}x{j}" for j in range(20)] for k in range(12)]
