@@ -11,7 +11,7 @@ from quarry.llm.mixing import mix_sources, take_mix
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import default_tokenizer, pack_documents
 from quarry.llm.passages import remove_passages, repeated_passages
-from quarry.llm.quality import quality_verdicts
+from quarry.llm.quality import clean_documents
 from quarry.sources.tables import fresh_dir, table_path
 
 
@@ -22,8 +22,8 @@ def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _only(docs, quality_verdicts(docs))
+    """Documents that pass the quality rules, without their source's boilerplate lines."""
+    return clean_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

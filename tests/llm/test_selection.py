@@ -10,7 +10,7 @@ import pytest
 from quarry.llm.languages import language_prototypes, predict_languages
 from quarry.llm.mixing import flight, mix_sources, take_mix
 from quarry.llm.packing import default_tokenizer, pack_documents
-from quarry.llm.quality import quality_verdicts
+from quarry.llm.quality import clean_documents, quality_verdicts
 from quarry.llm.sharding import hypergeometric, partition_row, shuffle_to_shards
 from quarry.llm.toxicity import toxic_documents
 
@@ -70,6 +70,17 @@ def test_boilerplate_of_a_few_pages_of_a_large_host(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {1000}
 
 
+def test_boilerplate_lines_are_cut(spark):
+    # Made-up pages with a menu above and a notice below text of their own; two share an id.
+    own = {k: "\n\n".join(" ".join(f"w{k}x{i}x{j}" for j in range(30)) for i in range(2)) for k in range(20)}
+    rows = [(max(k, 1), "S", f"Home\nLog in\n\n{text}\nall rights reserved\n") for k, text in own.items()]
+    docs = spark.createDataFrame([*rows, (None, None, own[0]), (50, "S", "Home\nLog in")], "doc_id long, source string, text string")
+    assert {tuple(r.removed_lines) for r in quality_verdicts(docs).where("kept and doc_id is not null").collect()} == {(0, 1, 6)}
+    got = [tuple(r) for r in clean_documents(docs).collect()]
+    expected = [(max(k, 1), "S", f"\n{text}\n") for k, text in own.items()] + [(None, None, own[0])]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_edited_copies_do_not_make_boilerplate(spark):
     # Made-up copies of one text of twelve lines, each with another word or line changed.
     words = [[f"w{k}x{j}" for j in range(20)] for k in range(12)]
