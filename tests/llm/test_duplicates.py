@@ -179,3 +179,17 @@ def test_passages_deep_in_long_texts_and_in_text_that_repeats_itself(spark):
     for r in found.collect():
         covered[r.doc_id] |= set(range(r.start_word, r.start_word + r.n_words))
     assert covered == {1: set(), 2: set(range(900, 960)), 3: set(), 4: set(range(200, 319))}
+
+
+def test_passages_with_added_and_missing_words(spark):
+    # Made-up texts: pairs share 70 words, of which the second has one more or one less in the middle.
+    rows = []
+    for k in range(40):
+        shared = [f"s{k}x{j}" for j in range(70)]
+        edited = shared[:35] + (["added"] + shared[35:] if k % 2 else shared[36:])
+        for doc_id, part in ((k, shared), (100 + k, edited)):
+            rows.append((doc_id, " ".join([f"a{doc_id}x{j}" for j in range(50)] + part + [f"b{doc_id}x{j}" for j in range(50)])))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.copy_of, r.start_word, r.n_words) for r in found} == {
+        (100 + k, k, 50, 71 if k % 2 else 69) for k in range(40)
+    }
