@@ -21,7 +21,7 @@ END_ID = 1
 SENTENCE_CUT, HARD_CUT = 8, 64
 #: Without a sentence end for so many tokens, a document may be cut anyway.
 HARD_CUT_EVERY = 256
-#: Words whose token ids a task remembers before it starts anew.
+#: Words whose token ids a Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
 
 PIECE_SCHEMA = (
@@ -79,6 +79,20 @@ class WordTokenizer:
         return np.insert(ids, ends, END_ID), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
 
 
+def worker_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The tokenizer that all tasks of this Python worker share, with the words it remembers.
+
+    Globals of this package start empty in each task, as its functions travel with the
+    tasks. The imported ``tokenizers`` module lasts as long as the worker.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("word_tokenizers", {})
+    if tokenizer_file not in kept:
+        kept[tokenizer_file] = WordTokenizer(tokenizer_file)
+    return kept[tokenizer_file]
+
+
 def allowed_cuts(ids: np.ndarray, bounds: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where the token stream may be cut, and the cost of a cut there."""
     costs = np.full(len(ids) + 1, -1, np.int16)
@@ -152,7 +166,7 @@ def _packer(tokenizer_file: str, width: int) -> Callable[[Iterator[pa.RecordBatc
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = worker_tokenizer(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 40
         ids, bounds, doc_ids = np.empty(0, np.int32), np.zeros(1, np.int64), pa.array([], pa.int64())
         done = totals = np.empty(0, np.int64)

@@ -6,10 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from quarry.llm.languages import language_prototypes, predict_languages
 from quarry.llm.mixing import flight, mix_sources, take_mix
-from quarry.llm.packing import default_tokenizer, pack_documents
+from quarry.llm.packing import default_tokenizer, pack_documents, worker_tokenizer
 from quarry.llm.quality import clean_documents, quality_verdicts
 from quarry.llm.sharding import hypergeometric, partition_row, shuffle_to_shards
 from quarry.llm.toxicity import toxic_documents
@@ -159,6 +160,13 @@ def test_pieces_give_back_all_tokens(docs):
     assert padding < 0.05 * sum(lengths.values())
 
 
+def test_tasks_of_a_worker_share_the_tokenizer():
+    # A task receives its own copy of the function, as this one.
+    received = cloudpickle.loads(cloudpickle.dumps(worker_tokenizer))
+    assert received is not worker_tokenizer
+    assert received(default_tokenizer()) is worker_tokenizer(default_tokenizer())
+
+
 @pytest.mark.parametrize("cell_rows", [100_000, 5])
 def test_shards_are_even_and_whole(docs, cell_rows):
     rows = shuffle_to_shards(docs, 7, cell_rows=cell_rows).collect()
