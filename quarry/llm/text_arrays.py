@@ -90,10 +90,14 @@ class RollingHash:
         return mixed((self.sums[length:] - self.sums[:-length]) * self.inverses[: len(self.sums) - length])
 
 
-def find_words(text: TextSlice) -> Words:
-    """Maximal runs of bytes other than space and the ASCII controls 9 to 13, by document."""
+def find_words(text: TextSlice, inside: np.ndarray | None = None) -> Words:
+    """Maximal runs of the bytes marked ``inside``, by document.
+
+    Without marks, all bytes count but spaces and the ASCII controls 9 to 13.
+    """
     data, offsets = text.data, text.offsets
-    inside = (data != 32) & ((data < 9) | (data > 13))
+    if inside is None:
+        inside = (data != 32) & ((data < 9) | (data > 13))
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = np.concatenate([[False], inside]), np.concatenate([inside, [False]])
