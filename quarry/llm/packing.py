@@ -6,13 +6,14 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.text_arrays import RollingHash, TextSlice, find_words, text_slices
+from quarry.llm.text_arrays import RollingHash, TextSlice, find_words, lower_ascii, text_slices
 from quarry.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -42,35 +43,46 @@ class WordTokenizer:
         self.sentence_ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.sentence_ends[number] = token.removesuffix("</w>").endswith((".", "!", "?"))
+        normalizer = self.tokenizer.normalizer
+        self.folds_case = bool(normalizer) and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
         self.rolling = RollingHash()
-        self.forget()
+        self.hashes, self.firsts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.again, self.ids = np.empty(0, bool), np.empty(0, np.int32)
 
     def forget(self) -> None:
-        self.hashes, self.firsts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.ids = np.empty(0, np.int32)
+        """Keep only the words that came again after they were first seen, or none if these are most."""
+        kept = np.flatnonzero(self.again) if 2 * self.again.sum() < REMEMBERED_WORDS else np.empty(0, np.int64)
+        self.hashes, self.lengths, firsts = self.hashes[kept], self.lengths[kept], self.firsts[kept]
+        self.firsts = np.cumsum(self.lengths) - self.lengths
+        self.ids = self.ids[np.repeat(firsts - self.firsts, self.lengths) + np.arange(self.lengths.sum())]
+        self.again = np.zeros(len(kept), bool)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths = np.array([len(e) for e in encoded], np.int64)
+        order = np.argsort(np.concatenate([self.hashes, hashes]), kind="stable")
+        self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(lengths) - lengths])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.again = np.concatenate([self.again, np.zeros(len(words), bool)])[order]
+        self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.int32)])
+        self.hashes = np.concatenate([self.hashes, hashes])[order]
 
     def encode(self, text: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents, each closed by ``END_ID``, and the document bounds."""
         words = find_words(text)
+        data = lower_ascii(text.data) if self.folds_case else text.data
         hashes, which, place = np.unique(
-            self.rolling.load(text.data).ranges(words.starts, words.ends), return_index=True, return_inverse=True
+            self.rolling.load(data).ranges(words.starts, words.ends), return_index=True, return_inverse=True
         )
         if len(self.hashes) > REMEMBERED_WORDS:
             self.forget()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        known = np.isin(self.hashes, hashes, assume_unique=True)
+        new = np.flatnonzero(~np.isin(hashes, self.hashes[known], assume_unique=True))
+        self.again |= known
         if len(new):
-            data = text.data.tobytes()
+            data = data.tobytes()
             spans = zip(words.starts[which[new]].tolist(), words.ends[which[new]].tolist())
-            encoded = [
-                e.ids
-                for e in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-            ]
-            lengths = np.array([len(e) for e in encoded], np.int64)
-            order = np.argsort(np.concatenate([self.hashes, hashes[new]]))
-            self.hashes = np.concatenate([self.hashes, hashes[new]])[order]
-            self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(lengths) - lengths])[order]
-            self.lengths = np.concatenate([self.lengths, lengths])[order]
-            self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e], np.int32)])
+            self.learn(hashes[new], [data[a:b].decode() for a, b in spans])
         entry = np.searchsorted(self.hashes, hashes)[place]
         lengths = self.lengths[entry]
         before = np.concatenate([[0], np.cumsum(lengths)])
