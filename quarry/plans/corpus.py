@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import words as W
-from quarry.sources.corpus import read_corpus_lines, read_text_lines, whole_files
+from quarry.sources.corpus import read_corpus_lines, whole_files
+from quarry.sources.text_files import read_text_lines
 
 # DuckDB statements that state the same results over the raw tables, used to check the jobs.
 CORPUS_LINES_SQL = (

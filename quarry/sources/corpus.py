@@ -1,8 +1,7 @@
-"""Text corpora: trees of '.txt' files, read as one row per line or one row per file.
+"""Text corpora as line tables ``(path, line_no, line)`` of trees of '.txt' files.
 
-A corpus is kept as a line table ``(path, line_no, line)``. Reading by line keeps
-every task's memory bounded by a line, not by a file; whole-file text is only
-assembled where a caller asks for it.
+Lines keep every task's memory bounded, whatever the size of a file; whole-file text
+is only assembled where a caller asks for it.
 """
 
 from __future__ import annotations
@@ -47,47 +46,6 @@ def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_lines(read_table(spark, tables_dir, "corpus_lines"))
 
 
-def read_text_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every '.txt' file under ``root`` (any depth) as a line table.
-
-    Files are read whole, one row per file, then split at LF into numbered lines,
-    so line numbers are exact. Spark skips hidden files and files starting with
-    '_' and sees no row for an empty file. The suffix test is case-sensitive.
-    """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*" + CORPUS_SUFFIX)
-        .text(root, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"))
-    )
-    rel = relative_path("file_path", root)
-    # A trailing LF ends the last line; it does not start a new, empty one.
-    body = F.regexp_replace("value", r"\n\z", "")
-    return files.select(
-        rel.alias("path"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"),
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read every '.txt' file under ``root`` line by line: ``path, dataset, line`` (no line numbers).
-
-    Line mode splits large files across tasks, so memory per task is bounded by
-    the split size, not by the file; use it for jobs that do not need line
-    numbers, such as word counts.
-    """
-    rel = relative_path(F.col("_metadata.file_path"), root)
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*" + CORPUS_SUFFIX)
-        .option("lineSep", "\n")
-        .text(root)
-    )
-    return lines.select(rel.alias("path"), F.col("value").alias("line")).withColumn(
-        "dataset", first_path_segment("path")
-    )
-
-
 def count_text_files(spark: SparkSession, root: str) -> DataFrame:
     """Number of '.txt' files under ``root`` per top-level folder (dataset), without reading them.
 

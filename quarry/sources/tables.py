@@ -49,13 +49,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def split_valid(classified: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
-    """Write parsed lines once, partitioned by their ``valid`` flag, and read both parts back.
+    """Valid and invalid rows of parsed lines with a ``valid`` flag.
 
-    Returns the valid and the invalid rows. The invalid ones stay in the job's folder
-    under the shared folder, as its quarantine.
+    The invalid ones, normally few, are written to the job's folder under the shared
+    folder, as its quarantine. The valid ones are parsed again when they are read.
     """
-    spark = classified.sparkSession
-    path = fresh_dir(spark, purpose)
-    classified.write.partitionBy("valid").parquet(path)
-    stored = spark.read.schema(classified.schema).parquet(path)
-    return stored.where("valid").drop("valid"), stored.where("not valid").drop("valid")
+    path = fresh_dir(classified.sparkSession, purpose)
+    invalid = classified.where("not valid").drop("valid")
+    invalid.write.parquet(path)
+    return classified.where("valid").drop("valid"), classified.sparkSession.read.schema(invalid.schema).parquet(path)

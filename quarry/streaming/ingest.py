@@ -13,38 +13,33 @@ Two entry points:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.sources.corpus import CORPUS_SUFFIX, corpus_lines, relative_path
+from quarry.sources.corpus import corpus_lines
 from quarry.sources.tables import fresh_dir, read_table
+from quarry.sources.text_files import number_lines, text_records
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
 
 def ingest_text_tree(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
-    """Append the lines of every new '.txt' file under ``root`` to the line table in ``table_dir``."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*" + CORPUS_SUFFIX)
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("file_path"), "value")
-    )
-    rel = relative_path("file_path", root)
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(rel.alias("path"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    """Append the lines of every new '.txt' file under ``root`` to the line table in ``table_dir``.
+
+    Large files are split across tasks. A batch that is repeated after a stop replaces
+    its own lines.
+    """
+
+    def on_batch(records: DataFrame, batch_id: int) -> None:
+        number_lines(records).write.mode("overwrite").parquet(f"{table_dir}/lines/batch={batch_id}")
+
     query = (
-        lines.writeStream.format("parquet")
-        .option("checkpointLocation", f"{table_dir}/_checkpoint")
-        .option("path", f"{table_dir}/lines")
+        text_records(spark.readStream, root)
+        .writeStream.option("checkpointLocation", f"{table_dir}/_checkpoint")
+        .foreachBatch(on_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{table_dir}/lines")
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{table_dir}/lines").select("path", "line_no", "line")
 
 
 def loaded_files(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 
-from quarry.sources.corpus import count_text_files, read_text_files, whole_files
+from quarry.sources.corpus import count_text_files, whole_files
+from quarry.sources.text_files import read_numbered_lines, read_text_lines
 from quarry.sources.csv_sink import read_result_csv, write_result_csv
 
 
@@ -19,7 +20,7 @@ def test_text_files_selected_by_suffix_at_any_depth(spark, workdir):
     for name, text in [("x.txt", "a b\nc"), ("sub/y.txt", "d\n"), ("n.TXT", "no"), ("z.md", "no"), ("w.txt.bak", "no")]:
         with open(f"{root}/{name}", "w") as f:
             f.write(text)
-    lines = read_text_files(spark, root)
+    lines = read_numbered_lines(spark, root)
     assert sorted(tuple(r) for r in lines.collect()) == [("sub/y.txt", 1, "d"), ("x.txt", 1, "a b"), ("x.txt", 2, "c")]
     files = {r["path"]: (r["text"], r["n_lines"]) for r in whole_files(lines).collect()}
     assert files == {"x.txt": ("a b\nc", 2), "sub/y.txt": ("d", 1)}
@@ -107,13 +108,11 @@ def test_report_from_a_text_tree_equals_report_from_the_table(spark, data_dir, w
 
 
 def test_paths_with_spaces_percent_and_plus(spark, workdir):
-    from quarry.sources.corpus import read_text_lines
-
     root = f"{workdir}/odd names"
     os.makedirs(f"{root}/sub dir")
     name = "sub dir/x y%z+w é.txt"
     with open(f"{root}/{name}", "w", encoding="utf-8") as f:
         f.write("a b\n")
     assert [r["path"] for r in read_text_lines(spark, root).collect()] == [name]
-    assert [r["path"] for r in read_text_files(spark, root).collect()] == [name]
+    assert [r["path"] for r in read_numbered_lines(spark, root).collect()] == [name]
     assert {r["dataset"]: r["n_files"] for r in count_text_files(spark, root).collect()} == {"sub dir": 1}
