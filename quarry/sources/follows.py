@@ -18,22 +18,23 @@ def _id_list(tok: Column) -> Column:
     return F.transform(tok, lambda t: F.when(t.rlike(ASCII_INT_PATTERN), t.try_cast("bigint")))
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    line = F.col("line")
+def _parsed(line: Column) -> tuple[Column, Column, Column]:
+    """User id, followed ids and whether the line is a valid record."""
     has_colon = F.instr(line, ":") > 0
-    user_tokens = tokens(F.substring_index(line, ":", 1))
-    after = F.substr(line, F.instr(line, ":") + 1)
-    follow_ids = _id_list(tokens(F.regexp_replace(after, ",", " ")))
-    user_ids = _id_list(user_tokens)
-    return (
-        lines.filter(~is_blank(line))
-        .withColumn("_uid", F.when(has_colon & (F.size(user_ids) == 1), F.get(user_ids, 0)))
-        .withColumn("_ids", F.when(has_colon, follow_ids))
-        .withColumn(
-            "_ok",
-            F.col("_uid").isNotNull() & F.forall(F.col("_ids"), lambda x: x.isNotNull()),
-        )
-    )
+    user_ids = _id_list(tokens(F.substring_index(line, ":", 1)))
+    follows = _id_list(tokens(F.regexp_replace(F.substr(line, F.instr(line, ":") + 1), ",", " ")))
+    user_id = F.when(has_colon & (F.size(user_ids) == 1), F.get(user_ids, 0))
+    return user_id, F.when(has_colon, follows), user_id.isNotNull() & F.forall(follows, lambda x: x.isNotNull())
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    user_id, follows, valid = _parsed(F.col("line"))
+    return lines.filter(~is_blank(F.col("line"))).withColumns({"_uid": user_id, "_ids": follows}).withColumn("_ok", valid)
+
+
+def is_invalid_follow_line(line: Column) -> Column:
+    """Whether a line is neither blank nor a valid record."""
+    return ~is_blank(line) & ~F.coalesce(_parsed(line)[2], F.lit(False))
 
 
 def classified_follow_lines(lines: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ def read_rentals(spark: SparkSession, tables_dir: str, view_name: str | None = N
 
 
 def read_csv_rentals(spark: SparkSession, path: str, view_name: str | None = None) -> DataFrame:
-    """Read a rentals CSV file with a header, inferring column types, as a typed table."""
-    df = typed_rentals(spark.read.option("header", True).option("inferSchema", True).csv(path))
+    """Read rentals CSV files with a header as a typed table; text that does not fit its type is null."""
+    raw = spark.read.option("header", True).csv(path)
+    df = raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in RENTAL_TYPES])
     if view_name:
         df.createOrReplaceTempView(view_name)
     return df
