@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import graph as G
+from quarry.operators import influence
 from quarry.sources.follows import classified_follow_lines, comma_separated_degrees, follow_quarantine, parse_follow_lines
 from quarry.sources.tables import read_table, split_valid
 
@@ -71,6 +72,16 @@ DEGREE_PERCENTILES_SQL = f"{_quantiles_sql(OUT_DEGREE_SQL, 'out')} UNION ALL {_q
 OUT_DEGREE_DISTRIBUTION_SQL = f"SELECT degree, count(*)::BIGINT AS n_records FROM ({OUT_DEGREE_SQL}) GROUP BY degree"
 IN_DEGREE_DISTRIBUTION_SQL = f"SELECT degree, count(*)::BIGINT AS n_users FROM ({IN_DEGREE_SQL}) GROUP BY degree"
 
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH follows AS (SELECT DISTINCT src, dst FROM ({ADJACENCY_EDGES_SQL}) WHERE src != dst),
+paths AS (
+  SELECT a.src AS user_id, b.dst AS suggested_id, count(*) AS n_via
+  FROM follows a JOIN follows b ON a.dst = b.src WHERE a.src != b.dst GROUP BY ALL
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY n_via DESC, suggested_id) AS rank, suggested_id, n_via
+FROM paths ANTI JOIN follows ON src = user_id AND dst = suggested_id QUALIFY rank <= 10
+"""
+
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_follow_lines(read_table(spark, tables_dir, "follow_lines"))
@@ -149,3 +160,13 @@ def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def in_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per in-degree value."""
     return G.degree_distribution(G.in_degree(_records(spark, tables_dir)), "n_users")
+
+
+def follower_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of each user: a follow counts more when it comes from an influential user."""
+    return influence.pagerank(_records(spark, tables_dir))
+
+
+def follow_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` ids that most of the users they follow also follow."""
+    return influence.follow_suggestions(_records(spark, tables_dir), k)
