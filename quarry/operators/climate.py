@@ -163,6 +163,32 @@ def monthly_climatology(clean: DataFrame) -> DataFrame:
     )
 
 
+def yearly_anomaly(clean: DataFrame, first: int = 1910, last: int = 1919) -> DataFrame:
+    """``year, n_series, n_rows, anomaly``: mean deviation from the years ``first`` to ``last``, in °C.
+
+    Each row is compared with the mean of its series and calendar month in those years;
+    rows without one are left out. Series are averaged first, so each weighs the same in a
+    year. Rows are summed once per series and month; all else is computed from the sums.
+    """
+    months = clean.groupBy(*SERIES, "year", F.month("obs").alias("month")).agg(
+        F.sum("tavg").alias("total"), F.count(F.lit(1)).alias("n")
+    )
+    of_month = Window.partitionBy(*SERIES, "month")
+
+    def in_period(col: str):
+        return F.sum(F.when(F.col("year").between(first, last), F.col(col))).over(of_month)
+
+    deviation = (F.col("total") - F.col("n") * in_period("total") / in_period("n")) * F.lit(5.0) / F.lit(9.0)
+    return (
+        months.withColumn("deviation", deviation)
+        .where("deviation is not null")
+        .groupBy(*SERIES, "year")
+        .agg((F.sum("deviation") / F.sum("n")).alias("mean"), F.sum("n").alias("n"))
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n_series"), F.sum("n").alias("n_rows"), F.round(F.avg("mean"), 6).alias("anomaly"))
+    )
+
+
 def series_stats(clean: DataFrame) -> DataFrame:
     """Coverage per series: rows, distinct days, first and last date, mean tavg."""
     return clean.groupBy(*SERIES).agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
@@ -70,6 +70,27 @@ def top_words_by(counts: DataFrame, by: str, k: int = 10) -> DataFrame:
     return counts.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
 
+def keywords(counts: DataFrame, n_files: Column, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterise each file: ``path, rank, word, count, n_files, score``.
+
+    ``counts`` has one row per path and word, and is read twice; ``n_files`` is the number of
+    files. A word scores by its count in the file times the logarithm of the share of
+    files that have it, turned over: words of all files score 0 and are left out. Ties
+    go to the smaller word.
+    """
+    _check_k(k)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") < n_files)
+    best_first = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (
+        counts.join(spread, "word")
+        .withColumn("score", F.round(F.col("count") * F.log(n_files / F.col("n_files")), 6))
+        .where("score > 0")
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= k)
+        .select("path", "rank", "word", "count", "n_files", "score")
+    )
+
+
 def _check_k(k: int) -> None:
     if int(k) < 0:
         raise ValueError(f"k must be non-negative, got {k}")

@@ -90,6 +90,18 @@ STATION_MONTHLY_CLIMATOLOGY_SQL = (
     "SELECT station, station_name, CAST(month(obs) AS INT) AS month, count(*)::BIGINT AS n_rows, avg(tavg) AS tavg_mean "
     f"FROM ({CLEAN_OBSERVATIONS_SQL}) GROUP BY station, station_name, month(obs)"
 )
+YEARLY_TEMPERATURE_ANOMALY_SQL = f"""
+WITH clean AS ({CLEAN_OBSERVATIONS_SQL}),
+normal AS (
+  SELECT station, station_name, month(obs) AS month, avg(tavg) AS usual
+  FROM clean WHERE year BETWEEN 1910 AND 1919 GROUP BY ALL
+),
+series AS (
+  SELECT station, station_name, year, count(*) AS n, avg((tavg - usual) * 5 / 9) AS deviation
+  FROM clean JOIN normal USING (station, station_name) WHERE month(obs) = month GROUP BY ALL
+)
+SELECT year, count(*) AS n_series, sum(n)::BIGINT AS n_rows, round(avg(deviation), 6) AS anomaly FROM series GROUP BY year
+"""
 STATION_SERIES_STATS_SQL = (
     "SELECT station, station_name, count(*)::BIGINT AS n_rows, count(DISTINCT obs)::BIGINT AS n_days, "
     "min(obs) AS first_obs, max(obs) AS last_obs, avg(tavg) AS tavg_mean "
@@ -204,6 +216,11 @@ def station_monthly_climatology(spark: SparkSession, tables_dir: str) -> DataFra
     return C.monthly_climatology(_clean(spark, tables_dir))
 
 
+def yearly_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each year's temperatures lie above or below the 1910s, over all station series."""
+    return C.yearly_anomaly(_clean(spark, tables_dir))
+
+
 def station_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage of each clean series."""
     return C.series_stats(_clean(spark, tables_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import words as W
 from quarry.sources.corpus import read_corpus_lines, whole_files
+from quarry.sources.tables import checkpointed
 from quarry.sources.text_files import read_text_lines
 
 # DuckDB statements that state the same results over the raw tables, used to check the jobs.
@@ -65,6 +66,17 @@ WORD_LENGTH_DISTRIBUTION_SQL = (
     "SELECT dataset, CAST(length(word) AS INT) AS length, sum(count)::BIGINT AS n_tokens, count(*)::BIGINT AS n_words "
     f"FROM ({WORD_COUNT_BY_DATASET_SQL}) GROUP BY dataset, length(word)"
 )
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS ({DOCUMENT_WORD_COUNTS_SQL}),
+spread AS (SELECT word, count(*) AS n_files FROM counts GROUP BY word),
+scored AS (
+  SELECT path, word, count, n_files,
+    round(count * ln((SELECT count(DISTINCT path) FROM ({CORPUS_LINES_SQL})) / n_files), 6) AS score
+  FROM counts JOIN spread USING (word)
+)
+SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank, word, count, n_files, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
 CORPUS_INGEST_SQL = f"SELECT path, line_no, line FROM ({CORPUS_LINES_SQL})"
 WORD_COUNT_REPORT_SQL = (
     "SELECT word, count, "
@@ -178,6 +190,13 @@ def corpus_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each corpus file that are frequent in it and rare in the others."""
+    counts = checkpointed(document_word_counts(spark, tables_dir))
+    n_files = read_corpus_lines(spark, tables_dir).agg(F.count_distinct("path")).scalar()
+    return W.keywords(counts, n_files, k)
+
+
 @dataclass
 class WordCountReport:
     """Outputs of the word-count job: the top words with file count and checksum on each row."""

@@ -6,10 +6,13 @@ grouped aggregates over at most one row per hour or day.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators import forecast
 from quarry.operators import rentals as R
 from quarry.sources.rentals import read_rentals
 from quarry.sources.tables import read_table
@@ -130,3 +133,19 @@ def rentals_report(spark: SparkSession, tables_dir: str, month: str = "2012-01")
     view = f"{RENTALS_VIEW}_report_{uuid.uuid4().hex}"
     read_rentals(spark, tables_dir, view_name=view)
     return spark.sql(RENTALS_REPORT_SQL.format(view=view, first=first.isoformat(), next=nxt.isoformat()))
+
+
+FORECAST_START = "2012-10-01"
+
+
+def rental_demand_forecast(spark: SparkSession, tables_dir: str, start: str = FORECAST_START) -> DataFrame:
+    """Forecast of every hour's rentals from the day ``start`` on, learned from the time before."""
+    return forecast.demand_forecast(read_table(spark, tables_dir, "rental_hours"), dt.date.fromisoformat(start))
+
+
+def rental_forecast_errors(spark: SparkSession, tables_dir: str, start: str = FORECAST_START) -> DataFrame:
+    """Mean absolute error of the forecast, and of the mean count of the system and hour."""
+    hours, day = read_table(spark, tables_dir, "rental_hours"), dt.date.fromisoformat(start)
+    forecasts = {"regression": forecast.demand_forecast(hours, day), "usual hour": forecast.plain_forecast(hours, day)}
+    rows = [forecast.mean_error(f).select(F.lit(name).alias("forecast"), "n_hours", "error") for name, f in forecasts.items()]
+    return rows[0].union(rows[1])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.murmur import (
     hex32,
+    murmur3_32,
     murmur3_blocks,
     murmur3_from_blocks,
     parse_hex_seed,
@@ -97,6 +98,52 @@ def hll_sketch_by_dataset(
     )
 
 
+def vocabulary_overlap(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, m: int = DEFAULT_M) -> DataFrame:
+    """Words that each two datasets share, exactly and by their sketches.
+
+    Each distinct word is grouped once into the set of datasets that have it, and hashed
+    once. One row per such set and register then gives all counts and sketches, so no
+    word is joined with itself.
+    """
+    check_power_of_two(m)
+    h = F.col("h")
+    sets = checkpointed(
+        _words(spark, tables_dir, keep=("dataset",))
+        .groupBy("word")
+        .agg(F.array_sort(F.collect_set("dataset")).alias("datasets"))
+        .select("datasets", murmur3_32("word", seed).alias("h"))
+        .groupBy("datasets", register_index(h, m).alias("j"))
+        .agg(F.max(sketch_rank(h, m)).alias("r"), F.count(F.lit(1)).alias("n"))
+    )
+
+    def pairs_in(rows: DataFrame, *keep: str) -> DataFrame:
+        """Each two different datasets of the column ``datasets``."""
+        first = rows.select("datasets", *keep, F.explode("datasets").alias("dataset_a"))
+        return first.select("dataset_a", F.explode("datasets").alias("dataset_b"), *keep).where("dataset_a < dataset_b")
+
+    by = ["dataset_a", "dataset_b"]
+    registers = sets.select(F.explode("datasets").alias("dataset"), "j", "r", "n").groupBy("dataset", "j").agg(
+        F.max("r").alias("r"), F.sum("n").alias("n")
+    )
+    sizes = registers.groupBy("dataset").agg(F.sum("n").alias("n"))
+    # A struct tells the null estimate of a sketch beyond all bounds from a sketch without words.
+    estimates = L.estimate(registers, m, by=("dataset",)).join(sizes, "dataset").select("dataset", "n", F.struct("estimate").alias("e"))
+    pairs = pairs_in(corpus_datasets(spark, tables_dir).agg(F.collect_set("dataset").alias("datasets")))
+    both = [pairs.join(registers.withColumnRenamed("dataset", c), c).select(*by, "j", "r") for c in by]
+    merged = L.merge_registers(*both, by=by)
+    result = pairs.join(pairs_in(sets, "n").groupBy(*by).agg(F.sum("n").alias("n_shared")), by, "left")
+    result = result.join(L.estimate(merged, m, by=by).select(*by, F.struct("estimate").alias("e")), by, "left")
+    for column, name in zip(by, "ab"):
+        own = estimates.select(F.col("dataset").alias(column), F.col("n").alias(f"n_{name}"), F.col("e").alias(f"e_{name}"))
+        result = result.join(own, column, "left")
+    result = result.fillna(0, ["n_a", "n_b", "n_shared"])
+    e, e_a, e_b = (F.when(F.col(c).isNull(), F.lit(0.0)).otherwise(F.col(c)["estimate"]) for c in ("e", "e_a", "e_b"))
+    jaccard = F.try_divide(F.col("n_shared"), F.col("n_a") + F.col("n_b") - F.col("n_shared"))
+    return result.select(
+        *by, "n_a", "n_b", "n_shared", F.coalesce(jaccard, F.lit(0.0)).alias("jaccard"), (e_a + e_b - e).alias("shared_estimate")
+    )
+
+
 # log2 of the register count of Spark's built-in HLL sketches: 4096 registers, about 1.6% error.
 FAST_SKETCH_LG_K = 12
 

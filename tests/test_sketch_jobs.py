@@ -169,3 +169,21 @@ def test_sketch_stream_equals_batch(spark, tables):
     got = {r["dataset"]: r["estimate"] for r in streams.hll_sketch_stream(spark, tables).collect()}
     want = {r["dataset"]: r["estimate"] for r in sketches.hll_sketch_by_dataset(spark, tables).collect() if r["dataset"]}
     assert got == want
+
+
+def test_vocabulary_overlap(spark, tables):
+    by_ds = corpus_words(tables)
+    rows = {(r["dataset_a"], r["dataset_b"]): r for r in sketches.vocabulary_overlap(spark, tables).collect()}
+    assert set(rows) == {(a, b) for a in by_ds for b in by_ds if a < b}
+    for (a, b), r in rows.items():
+        both, either = by_ds[a] & by_ds[b], by_ds[a] | by_ds[b]
+        assert (r["n_a"], r["n_b"], r["n_shared"]) == (len(by_ds[a]), len(by_ds[b]), len(both))
+        assert r["jaccard"] == pytest.approx(len(both) / len(either) if either else 0)
+        assert r["shared_estimate"] == pytest.approx(sum(s * hll(w, 0, 1024)[1] for s, w in ((1, by_ds[a]), (1, by_ds[b]), (-1, either))))
+
+
+def test_vocabulary_overlap_without_words(spark, workdir):
+    lines = [("a/x.txt", 1, "one two"), ("b/x.txt", 1, " "), ("c/x.txt", 1, ""), ("d/x.md", 1, "one")]
+    spark.createDataFrame(lines, "path string, line_no long, line string").write.parquet(f"{workdir}/corpus_lines.parquet")
+    got = {tuple(r)[:6] for r in sketches.vocabulary_overlap(spark, workdir).collect()}
+    assert got == {("a", "b", 2, 0, 0, 0.0), ("a", "c", 2, 0, 0, 0.0), ("b", "c", 0, 0, 0, 0.0)}
