@@ -176,12 +176,14 @@ def hll_sketch_stream_job(
     schema = "dataset string, j bigint, r int"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        words = W.words(corpus_lines(df), keep=("dataset",))
-        fresh = L.sketch_registers(words, seed, m, by=("dataset",))
+        lines = corpus_lines(df)
+        fresh = L.sketch_registers(W.words(lines, keep=("dataset",)), seed, m, by=("dataset",))
+        # A register of 0 changes no estimate and keeps datasets that have no words.
+        seen = lines.select("dataset", F.lit(0).cast("bigint").alias("j"), F.lit(0).alias("r")).distinct()
         previous = _read_outputs(spark, out, schema).filter(F.col("batch") < batch_id)
         last = previous.agg(F.max("batch")).scalar()
         carried = previous.filter(F.col("batch") == last).select("dataset", "j", "r")
-        _write_batch(L.merge_registers(fresh, carried, by=("dataset",)), out, batch_id)
+        _write_batch(L.merge_registers(fresh, seen, carried, by=("dataset",)), out, batch_id)
 
     _run(lines, run, "append", on_batch)
     states = _read_outputs(spark, out, schema)

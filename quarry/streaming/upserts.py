@@ -1,143 +1,75 @@
 """Incremental updates of stored aggregate tables: word counts and HyperLogLog registers.
 
-A stored table is a folder with two parts, both written by Spark jobs:
-``data/v=<n>`` holds version n and ``commits/v=<n>`` its commit row (the batch
-ids folded in so far and whether the version is full or a delta). Applying a
-batch writes only that batch's aggregate as a delta version, so an update costs
-the size of the batch, not of the table; the current table is the last full
-version combined with the deltas after it, and after ``max_deltas`` deltas the
-store writes a new full version (compaction). A version counts only once its
-commit row is written, after its data, so every update is all or nothing: a
-run that stops before its commit leaves only uncommitted data, which the next
-run overwrites. A batch id already committed is not applied again, so retries
-never double-count. A store has one writer at a time; a second writer racing
-for the same version fails on the write-once commit.
+Each batch is aggregated by itself and written into a folder of its own. It counts once a
+row in ``finished`` names that folder, so an update is all or nothing: a run that stops
+before leaves files that nobody reads, and the batch can be applied again. A batch that
+has finished is not applied again, so retries never double-count. The current table is
+all finished batches combined.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "batches array<string>, full boolean, v int"
-MAX_DELTAS = 16
-
 
-class VersionedAggregate:
+class StoredAggregate:
     """A stored aggregate ``(*keys, value)`` whose batches are combined by ``sum`` or ``max``.
 
     ``keys`` maps each key column to its SQL type.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: dict[str, str],
-        value: str,
-        value_type: str,
-        combine: str,
-        max_deltas: int = MAX_DELTAS,
-    ):
+    def __init__(self, spark: SparkSession, root: str, keys: dict[str, str], value: str, value_type: str, combine: str) -> None:
         if combine not in ("sum", "max"):
             raise ValueError(f"combine must be 'sum' or 'max', got {combine!r}")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key_types = dict(keys)
         self.keys = list(keys)
-        self.value = value
-        self.value_type = value_type
-        self.combine = combine
-        self.max_deltas = max_deltas
-        key_schema = ", ".join(f"{k} {t}" for k, t in self.key_types.items())
-        self.schema = f"{key_schema}, {value} {value_type}"
-
-    def _commits(self) -> list:
-        """Committed versions, newest first (one small row per version)."""
+        self.schema = ", ".join(f"{k} {t}" for k, t in {**keys, value: value_type}.items())
+        total = (F.sum if combine == "sum" else F.max)(value)
+        self.total = total.cast(value_type).alias(value)
+
+    def finished(self) -> DataFrame:
+        """``batch_id`` and ``run`` (the folder) of each applied batch."""
+        schema = "batch_id string, run string"
         try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return commits.orderBy(F.desc("v")).collect()
-
-    def current_version(self) -> int | None:
-        """Highest committed version, or None for an empty store."""
-        commits = self._commits()
-        return commits[0]["v"] if commits else None
-
-    def applied(self) -> set[str]:
-        """Ids of the batches folded into the current table."""
-        commits = self._commits()
-        return set(commits[0]["batches"]) if commits else set()
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        agg = F.sum if self.combine == "sum" else F.max
-        return rows.groupBy(*self.keys).agg(agg(self.value).cast(self.value_type).alias(self.value))
-
-    def _live_versions(self, commits: list) -> list[int]:
-        """The last full version and the deltas after it, oldest first."""
-        live = []
-        for row in commits:
-            live.append(row["v"])
-            if row["full"]:
-                break
-        return list(reversed(live))
-
-    def table(self, commits: list | None = None) -> DataFrame:
-        """Current aggregate rows (``commits``: the commit rows if already read)."""
-        commits = self._commits() if commits is None else commits
-        if not commits:
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/finished")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+        # Two writers can finish the same batch; one of them counts.
+        return rows.groupBy("batch_id").agg(F.min("run").alias("run"))
+
+    def table(self) -> DataFrame:
+        """Current aggregate rows."""
+        finished = self.finished()
+        if finished.isEmpty():
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/data/v={v}" for v in self._live_versions(commits)]
-        data = self.spark.read.schema(self.schema).parquet(*paths)
-        return data if len(paths) == 1 else self._combine(data)
-
-    def _commit(self, version: int, batches: set[str], full: bool) -> None:
-        row = self.spark.createDataFrame([(sorted(batches), full)], "batches array<string>, full boolean")
-        row.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/v={version}")
+        batches = self.spark.read.schema(f"{self.schema}, run string").parquet(f"{self.root}/batches")
+        return batches.join(finished, "run", "left_semi").groupBy(*self.keys).agg(self.total)
 
     def apply(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Fold ``batch`` (rows ``*keys, value``) into the store unless ``batch_id`` was applied."""
-        commits = self._commits()
-        done = set(commits[0]["batches"]) if commits else set()
-        if batch_id in done:
-            return self.table(commits)
-        nxt = commits[0]["v"] + 1 if commits else 0
-        # The first version is full; later ones hold only the batch's own aggregate.
-        # Data of an uncommitted version is left over from a stopped run and is replaced.
-        self._combine(batch.select(*self.keys, self.value)).write.mode("overwrite").parquet(
-            f"{self.root}/data/v={nxt}"
-        )
-        self._commit(nxt, done | {batch_id}, full=not commits)
-        commits = [{"v": nxt, "batches": sorted(done | {batch_id}), "full": not commits}] + commits
-        if len(self._live_versions(commits)) > self.max_deltas + 1:
-            commits = self.compact(commits)
-        return self.table(commits)
-
-    def compact(self, commits: list | None = None) -> list:
-        """Write the current table as a new full version, so reads stop combining deltas.
-
-        Returns the commit rows after compaction, newest first.
-        """
-        commits = self._commits() if commits is None else commits
-        if not commits or commits[0]["full"]:
-            return commits
-        nxt = commits[0]["v"] + 1
-        self.table(commits).write.mode("overwrite").parquet(f"{self.root}/data/v={nxt}")
-        self._commit(nxt, set(commits[0]["batches"]), full=True)
-        return [{"v": nxt, "batches": sorted(commits[0]["batches"]), "full": True}] + commits
-
-
-def word_count_store(spark: SparkSession, root: str) -> VersionedAggregate:
+        """Add ``batch`` (rows ``*keys, value``) unless ``batch_id`` has finished; returns the table."""
+        if self.finished().where(F.col("batch_id") == batch_id).isEmpty():
+            run = uuid.uuid4().hex
+            batch.groupBy(*self.keys).agg(self.total).write.parquet(f"{self.root}/batches/run={run}")
+            row = self.spark.createDataFrame([(batch_id, run)], "batch_id string, run string")
+            row.coalesce(1).write.mode("append").parquet(f"{self.root}/finished")
+        return self.table()
+
+
+def word_count_store(spark: SparkSession, root: str) -> StoredAggregate:
     """A stored word-frequency table ``(word, count)`` updated by adding counts."""
-    return VersionedAggregate(spark, root, {"word": "string"}, "count", "bigint", "sum")
+    return StoredAggregate(spark, root, {"word": "string"}, "count", "bigint", "sum")
 
 
-def register_store(spark: SparkSession, root: str) -> VersionedAggregate:
+def register_store(spark: SparkSession, root: str) -> StoredAggregate:
     """A stored HyperLogLog sketch ``(j, r)`` updated by register-wise maximum."""
-    return VersionedAggregate(spark, root, {"j": "bigint"}, "r", "int", "max")
+    return StoredAggregate(spark, root, {"j": "bigint"}, "r", "int", "max")
 
 
 def batch_id_of(paths: DataFrame) -> str:

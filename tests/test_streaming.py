@@ -1,3 +1,5 @@
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.operators import words as W
@@ -40,15 +42,52 @@ def test_rental_profile_stream_counts_late_rows(spark, data_dir, workdir):
         assert got[hr][0] == n and (a is None or abs(got[hr][1] - a) < 1e-9)
 
 
-def test_upsert_is_idempotent(spark, workdir):
+def counts_of(table):
+    return {r["word"]: r["count"] for r in table.collect()}
+
+
+def test_batches_are_added_once(spark, workdir):
     store = word_count_store(spark, f"{workdir}/store")
-    a = spark.createDataFrame([("x", 1), ("y", 2)], "word string, count bigint")
+    assert counts_of(store.table()) == {}
+    a = spark.createDataFrame([("x", 1), ("y", 2), ("x", 3)], "word string, count bigint")
     b = spark.createDataFrame([("x", 5)], "word string, count bigint")
     store.apply(a, "a")
     store.apply(b, "b")
-    after = {r["word"]: r["count"] for r in store.apply(b, "b").collect()}
-    assert after == {"x": 6, "y": 2}
-    assert store.current_version() == 1
+    assert counts_of(store.apply(b, "b")) == {"x": 9, "y": 2}
+    assert counts_of(store.apply(b.limit(0), "empty")) == {"x": 9, "y": 2}
+
+
+@pytest.mark.parametrize("n_writes", [0, 1])
+@pytest.mark.parametrize("written", [False, True])
+def test_upsert_after_a_stop_at_each_write(spark, workdir, monkeypatch, n_writes, written):
+    store = word_count_store(spark, f"{workdir}/store")
+    store.apply(spark.createDataFrame([("x", 1)], "word string, count bigint"), "a")
+    batch, write, left = spark.createDataFrame([("x", 2)], "word string, count bigint"), DataFrameWriter.parquet, [n_writes]
+
+    def stopping(writer, path, *args):
+        if left[0] or written:
+            write(writer, path, *args)
+        if not left[0]:
+            raise InterruptedError
+        left[0] -= 1
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", stopping)
+        store.apply(batch, "b")
+    assert counts_of(store.table()) == {"x": 3 if n_writes and written else 1}
+    assert counts_of(store.apply(batch, "b")) == {"x": 3}
+
+
+def test_sketch_stream_restarts_and_keeps_datasets_without_words(spark, workdir):
+    lines = [("a/x.txt", 1, "one two"), ("b/x.txt", 1, " "), ("c/x.md", 1, "one")]
+    schema = "path string, line_no bigint, line string"
+    spark.createDataFrame(lines, schema).write.parquet(f"{workdir}/src/1")
+    state = f"{workdir}/state"
+    first = streams.hll_sketch_stream_job(spark, f"{workdir}/src", state_dir=state)
+    assert {r["dataset"]: round(r["estimate"]) for r in first.collect()} == {"a": 2, "b": 0}
+    spark.createDataFrame([("b/y.txt", 1, "three")], schema).write.parquet(f"{workdir}/src/2")
+    second = streams.hll_sketch_stream_job(spark, f"{workdir}/src", state_dir=state)
+    assert {r["dataset"]: round(r["estimate"]) for r in second.collect()} == {"a": 2, "b": 1}
 
 
 def test_batch_id_ignores_order(spark):
@@ -93,30 +132,3 @@ def test_top_words_stream_over_several_batches(spark, data_dir, workdir):
     got = {r["word"]: r["count"] for r in streams.top_words_stream_job(spark, src, 10, files_per_batch=1).collect()}
     expected = {r["word"]: r["count"] for r in W.top_words(W.count_words(W.words(corpus_lines(lines))), 10).collect()}
     assert got == expected
-
-
-def test_upsert_deltas_and_compaction(spark, workdir):
-    from quarry.streaming.upserts import VersionedAggregate
-
-    store = VersionedAggregate(spark, f"{workdir}/regs", {"j": "bigint"}, "r", "int", "max", max_deltas=2)
-    expected = {}
-    for i in range(6):
-        rows = [(j, (i * 7 + j) % 5) for j in range(i, i + 4)]
-        for j, r in rows:
-            expected[j] = max(expected.get(j, 0), r)
-        store.apply(spark.createDataFrame(rows, "j bigint, r int"), f"b{i}")
-        assert {r["j"]: r["r"] for r in store.table().collect()} == expected
-    assert store.applied() == {f"b{i}" for i in range(6)}
-    versions = store.current_version()
-    store.apply(spark.createDataFrame([(0, 99)], "j bigint, r int"), "b3")
-    assert store.current_version() == versions
-
-
-def test_upsert_recovers_from_a_stopped_run(spark, workdir):
-    store = word_count_store(spark, f"{workdir}/wc")
-    store.apply(spark.createDataFrame([("x", 1)], "word string, count bigint"), "a")
-    # A run that wrote version 1's data but stopped before committing it.
-    spark.createDataFrame([("x", 100)], "word string, count bigint").write.parquet(f"{workdir}/wc/data/v=1")
-    assert {r["word"]: r["count"] for r in store.table().collect()} == {"x": 1}
-    after = store.apply(spark.createDataFrame([("x", 2)], "word string, count bigint"), "b")
-    assert {r["word"]: r["count"] for r in after.collect()} == {"x": 3}
