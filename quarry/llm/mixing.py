@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import free_name
 from quarry.llm.text_arrays import find_words, text_slices
 from quarry.sources.tables import checkpointed, table_path
 
@@ -159,8 +160,10 @@ def mix_sources(
     targets = checkpointed(source_targets(sources, weights, max_repeats)).withColumnRenamed("source", "of_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     blocks = F.ceil(F.col("n_docs") / block_rows)
+    # pandas would turn a column of ids with nulls into doubles.
     units = sized.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id",
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+        F.col("doc_id").isNull().alias("nameless"),
         "source",
         "size",
         "source_size",
@@ -182,7 +185,7 @@ def mix_sources(
         flown.where(~undecided)
         .union(landed)
         .select(
-            "doc_id",
+            F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"),
             "source",
             "size",
             "source_size",
@@ -197,11 +200,12 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     Rows that repeat a doc_id are taken as often as the one of them that is taken most.
     """
-    copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("n_taken"))
+    taken_id, times = free_name(docs, "taken_id"), free_name(docs, "times")
+    copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias(taken_id)).agg(F.max("copies").cast("int").alias(times))
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-        .withColumn("n_taken", F.explode(F.sequence(F.lit(1), F.col("n_taken").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
+        docs.join(copies, F.col("doc_id").eqNullSafe(F.col(taken_id)))
+        .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
+        .select(*docs.columns)
     )
 
 

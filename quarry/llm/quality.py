@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import free_name
 from quarry.llm.text_arrays import RollingHash, TextSlice, find_words, lower_ascii, text_slices
 from quarry.sources.tables import checkpointed, table_path
 
@@ -198,15 +199,16 @@ def quality_verdicts(
 
 def clean_documents(docs: DataFrame, host: str = "source", min_documents: int = 10, min_left_share: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, without their boilerplate lines."""
+    of_host, of_text, lines = (free_name(docs, c) for c in ("of_host", "of_text", "removed_lines"))
     kept = (
         _judged(docs, host, min_documents, min_left_share)
         .where("kept")
-        .select(F.col("host").alias("of_host"), F.col("text_hash").alias("of_text"), "removed_lines")
-        .dropDuplicates(["of_host", "of_text"])
+        .select(F.col("host").alias(of_host), F.col("text_hash").alias(of_text), F.col("removed_lines").alias(lines))
+        .dropDuplicates([of_host, of_text])
     )
     names = docs.columns
     place = names.index("text")
-    given = docs.join(kept, (F.xxhash64(host) == F.col("of_host")) & (F.xxhash64("text") == F.col("of_text")))
+    given = docs.join(kept, (F.xxhash64(host) == F.col(of_host)) & (F.xxhash64("text") == F.col(of_text)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -217,7 +219,7 @@ def clean_documents(docs: DataFrame, host: str = "source", min_documents: int =
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return given.select(*(docs[c] for c in names), "removed_lines").mapInArrow(cut, docs.schema)
+    return given.select(*names, lines).mapInArrow(cut, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
