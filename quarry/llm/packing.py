@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm.text_arrays import RollingHash, TextSlice, find_words, lower_ascii, text_slices
+from quarry.llm.text_arrays import RollingHash, TextSlice, Words, find_words, lower_ascii, text_slices
 from quarry.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -24,16 +24,29 @@ SENTENCE_CUT, HARD_CUT = 8, 64
 HARD_CUT_EVERY = 256
 #: Words whose token ids a Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 500_000
+#: Punctuation that is encoded apart from the letter before it.
+WORD_ENDS = ",.;:!?"
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 )
 
 
+def part_word_ends(words: Words, data: np.ndarray) -> Words:
+    """``words`` with another start at each of ``WORD_ENDS`` that follows a letter."""
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+    cuts = np.flatnonzero(letter[:-1] & np.isin(data[1:], np.frombuffer(WORD_ENDS.encode(), np.uint8))) + 1
+    cuts = cuts[~np.isin(cuts, words.starts, assume_unique=True)]
+    before = np.searchsorted(cuts, np.append(words.starts, len(data))[words.bounds])
+    return Words(np.sort(np.append(words.starts, cuts)), np.sort(np.append(words.ends, cuts)), words.bounds + before)
+
+
 class WordTokenizer:
     """Token ids of texts for a tokenizer that never joins words across white space.
 
-    Each different word is encoded once and then looked up by its hash.
+    Each different word is encoded once and then looked up by its hash. Where the
+    tokenizer parts a letter from the punctuation after it, so does this, which leaves
+    fewer different words.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -45,6 +58,14 @@ class WordTokenizer:
             self.sentence_ends[number] = token.removesuffix("</w>").endswith((".", "!", "?"))
         normalizer = self.tokenizer.normalizer
         self.folds_case = bool(normalizer) and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        split = self.tokenizer.pre_tokenizer
+        self.parts_ends = bool(split) and all(len(split.pre_tokenize_str("a" + end)) == 2 for end in WORD_ENDS)
+        self.keeps_letters = (
+            self.folds_case
+            and normalizer.normalize_str(ascii_lowercase) == ascii_lowercase
+            and bool(split)
+            and [part for part, _ in split.pre_tokenize_str(ascii_lowercase)] == [ascii_lowercase]
+        )
         self.rolling = RollingHash()
         self.hashes, self.firsts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         self.again, self.ids = np.empty(0, bool), np.empty(0, np.int32)
@@ -58,7 +79,17 @@ class WordTokenizer:
         self.again = np.zeros(len(kept), bool)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encoded: list[list[int]] = [[]] * len(words)
+        others = []
+        model = self.tokenizer.model
+        for k, word in enumerate(words):
+            # The model alone is enough for plain letters, and much faster.
+            if self.keeps_letters and word.isascii() and word.isalpha():
+                encoded[k] = [token.id for token in model.tokenize(word)]
+            else:
+                others.append(k)
+        for k, e in zip(others, self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False)):
+            encoded[k] = e.ids
         lengths = np.array([len(e) for e in encoded], np.int64)
         order = np.argsort(np.concatenate([self.hashes, hashes]), kind="stable")
         self.firsts = np.concatenate([self.firsts, len(self.ids) + np.cumsum(lengths) - lengths])[order]
@@ -71,6 +102,8 @@ class WordTokenizer:
         """Ids of all documents, each closed by ``END_ID``, and the document bounds."""
         words = find_words(text)
         data = lower_ascii(text.data) if self.folds_case else text.data
+        if self.parts_ends:
+            words = part_word_ends(words, data)
         hashes, which, place = np.unique(
             self.rolling.load(data).ranges(words.starts, words.ends), return_index=True, return_inverse=True
         )
