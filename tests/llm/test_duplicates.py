@@ -193,3 +193,25 @@ def test_passages_with_added_and_missing_words(spark):
     assert {(r.doc_id, r.copy_of, r.start_word, r.n_words) for r in found} == {
         (100 + k, k, 50, 71 if k % 2 else 69) for k in range(40)
     }
+
+
+@pytest.mark.parametrize(("line_words", "edit", "least_found"), [(35, None, 100), (0, "change", 90), (20, "add", 90), (20, "drop", 90)])
+def test_passages_among_documents_that_share_only_a_line_of_them(spark, line_words, edit, least_found):
+    """Made-up texts: two documents share 55 words; others before and between them have only the first of these."""
+    rng = random.Random(2)
+
+    def words(n):
+        return [f"w{rng.getrandbits(40)}" for _ in range(n)]
+
+    shared = [words(55) for _ in range(100)]
+    rows = []
+    for part in (line_words, 55, line_words, 55):
+        for passage in shared:
+            passage = passage[:part]
+            place = rng.randrange(5, 50)
+            if edit and len(rows) >= 300:
+                passage[place : place + (edit != "add")] = [] if edit == "drop" else ["edited"]
+            rows.append((len(rows), " ".join(words(60) + passage + words(60))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {r.doc_id for r in repeated_passages(docs).where("copy_of >= 100 and copy_of < 200").collect()}
+    assert found <= set(range(300, 400)) and len(found) >= least_found
