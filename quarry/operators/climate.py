@@ -27,6 +27,8 @@ def _with_parsed(raw: DataFrame) -> DataFrame:
         "station_name",
         "obs_date",
         parse_date("obs_date").alias("obs"),
+        tmax.alias("tmax"),
+        tmin.alias("tmin"),
         ((tmin + tmax) / 2).alias("tavg"),
     )
 
@@ -238,6 +240,45 @@ def value_summary(values: DataFrame, col: str, prefix: str = "", exact: bool = F
     )
 
 
+def record_days(raw: DataFrame) -> DataFrame:
+    """Record highs and lows of each year: ``year, n_days, n_high, n_low, n_expected``.
+
+    A day of a series is compared with the same day of the month in all earlier years
+    that the series has; it is a record if it goes beyond all of them. Days without
+    earlier ones do not count. In a steady climate the (n+1)th value is the highest with
+    a chance of 1 in n+1, which ``n_expected`` adds up.
+
+    Rows are dealt once, by series and calendar day, for the grouping and the windows.
+    """
+    calendar_day = [*SERIES, "month", "day"]
+    days = (
+        classify_observations(raw)
+        .where("reason is null")
+        .withColumns({"month": F.month("obs"), "day": F.dayofmonth("obs")})
+        .repartition(*calendar_day)
+        .groupBy(*calendar_day, "year")
+        .agg(F.max("tmax").alias("high"), F.min("tmin").alias("low"))
+    )
+    before = Window.partitionBy(*calendar_day).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.withColumns(
+            {
+                "n_before": F.count(F.lit(1)).over(before),
+                "is_high": F.col("high") > F.max("high").over(before),
+                "is_low": F.col("low") < F.min("low").over(before),
+            }
+        )
+        .where("n_before > 0")
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.count_if("is_high").alias("n_high"),
+            F.count_if("is_low").alias("n_low"),
+            F.round(F.sum(1 / (1 + F.col("n_before"))), 6).alias("n_expected"),
+        )
+    )
+
+
 def top_by(values: DataFrame, col: str, k: int = 5, keys: Sequence[str] = SERIES) -> DataFrame:
     """The ``k`` rows with the largest ``col``; ties broken by the keys."""
     if int(k) < 0:

@@ -91,6 +91,77 @@ def keywords(counts: DataFrame, n_files: Column, k: int = 10) -> DataFrame:
     )
 
 
+def word_pairs(lines: DataFrame, block_lines: int = 10_000) -> DataFrame:
+    """Each token of a file with the next one, as ``first_word`` and ``second_word``.
+
+    Pairs also span line ends and blank lines. For these only the outer tokens of the
+    lines are put in order, in blocks of ``block_lines`` lines, and then only the outer
+    tokens of the blocks, so no task orders the lines of a whole file.
+    """
+    found = lines.select("path", "line_no", tokens("line").alias("words")).where("size(words) > 0")
+    in_lines = found.select(
+        F.explode(
+            F.arrays_zip(
+                F.slice("words", 1, F.size("words") - 1).alias("first_word"),
+                F.slice("words", 2, F.size("words")).alias("second_word"),
+            )
+        ).alias("pair")
+    ).select("pair.*")
+    ends = found.select(
+        "path",
+        F.floor(F.col("line_no") / block_lines).alias("block"),
+        "line_no",
+        F.get("words", F.lit(0)).alias("opening"),
+        F.element_at("words", -1).alias("closing"),
+    )
+    blocks = ends.groupBy("path", "block").agg(
+        F.min_by("opening", "line_no").alias("opening"), F.max_by("closing", "line_no").alias("closing")
+    )
+
+    def across(parts: DataFrame, order: Window) -> DataFrame:
+        return parts.select(F.col("closing").alias("first_word"), F.lead("opening").over(order).alias("second_word")).where(
+            "second_word is not null"
+        )
+
+    between_lines = across(ends, Window.partitionBy("path", "block").orderBy("line_no"))
+    return in_lines.union(between_lines).union(across(blocks, Window.partitionBy("path").orderBy("block")))
+
+
+def collocations(counts: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` word pairs that stand together far more often than chance: ``rank, first_word, second_word, count, score``.
+
+    ``counts`` has one row per pair and is read several times. The score is the
+    log-likelihood ratio of the pair's two-by-two table: it stays sound for rare words,
+    unlike ratios of frequencies. Only pairs more frequent than by chance qualify.
+    """
+    _check_k(k)
+    starts = counts.groupBy("first_word").agg(F.sum("count").alias("n_first"))
+    ends = counts.groupBy("second_word").agg(F.sum("count").alias("n_second"))
+    n = counts.agg(F.sum("count").cast("double")).scalar()
+    both, a, b = (F.col(c).cast("double") for c in ("count", "n_first", "n_second"))
+
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    score = 2 * (
+        part(both, a * b / n)
+        + part(a - both, a * (n - b) / n)
+        + part(b - both, (n - a) * b / n)
+        + part(n - a - b + both, (n - a) * (n - b) / n)
+    )
+    best_first = [F.desc("score"), F.asc("first_word"), F.asc("second_word")]
+    top = (
+        counts.join(starts, "first_word")
+        .join(ends, "second_word")
+        .where(both > a * b / n)
+        .select("first_word", "second_word", "count", F.round(score, 3).alias("score"))
+        .orderBy(*best_first)
+        .limit(k)
+    )
+    # At most k rows remain to be numbered.
+    return top.select(F.row_number().over(Window.orderBy(*best_first)).alias("rank"), *top.columns)
+
+
 def _check_k(k: int) -> None:
     if int(k) < 0:
         raise ValueError(f"k must be non-negative, got {k}")

@@ -34,9 +34,9 @@ PARSED_DATE_SQL = (
     "WHEN regexp_full_match(obs_date, '[0-9]{8}') THEN try_strptime(obs_date, '%Y%m%d')::DATE END"
 )
 OBSERVATIONS_SQL = (
-    f"SELECT station, station_name, obs_date, CASE WHEN year(d) >= 1 THEN d END AS obs, tavg FROM ("
+    f"SELECT station, station_name, obs_date, CASE WHEN year(d) >= 1 THEN d END AS obs, tavg, high, low FROM ("
     f"SELECT station, station_name, obs_date, {PARSED_DATE_SQL} AS d, "
-    f"({_temp_sql('tmin')} + {_temp_sql('tmax')}) / 2 AS tavg FROM weather_daily)"
+    f"{_temp_sql('tmax')} AS high, {_temp_sql('tmin')} AS low, (low + high) / 2 AS tavg FROM weather_daily)"
 )
 CLEAN_OBSERVATIONS_SQL = (
     "SELECT station, station_name, obs, CAST((obs - DATE '1970-01-01') + 2440588 AS INT) AS jdn, tavg, "
@@ -102,6 +102,22 @@ series AS (
 )
 SELECT year, count(*) AS n_series, sum(n)::BIGINT AS n_rows, round(avg(deviation), 6) AS anomaly FROM series GROUP BY year
 """
+TEMPERATURE_RECORDS_SQL = f"""
+WITH days AS (
+  SELECT station, station_name, obs, max(high) AS high, min(low) AS low FROM ({OBSERVATIONS_SQL})
+  WHERE station IS NOT NULL AND station_name IS NOT NULL AND obs IS NOT NULL AND tavg IS NOT NULL AND NOT isnan(tavg)
+  GROUP BY ALL
+),
+compared AS (
+  SELECT a.obs, any_value(a.high) > max(b.high) AS is_high, any_value(a.low) < min(b.low) AS is_low, count(*) AS n
+  FROM days a JOIN days b USING (station, station_name)
+  WHERE month(a.obs) = month(b.obs) AND day(a.obs) = day(b.obs) AND b.obs < a.obs
+  GROUP BY station, station_name, a.obs
+)
+SELECT year(obs)::INT AS year, count(*) AS n_days, count_if(is_high)::BIGINT AS n_high, count_if(is_low)::BIGINT AS n_low,
+  round(sum(1 / (1 + n)), 6) AS n_expected
+FROM compared GROUP BY year(obs)
+"""
 STATION_SERIES_STATS_SQL = (
     "SELECT station, station_name, count(*)::BIGINT AS n_rows, count(DISTINCT obs)::BIGINT AS n_days, "
     "min(obs) AS first_obs, max(obs) AS last_obs, avg(tavg) AS tavg_mean "
@@ -221,6 +237,11 @@ def yearly_temperature_anomaly(spark: SparkSession, tables_dir: str) -> DataFram
     return C.yearly_anomaly(_clean(spark, tables_dir))
 
 
+def temperature_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's record highs and lows over all stations, beside the number to expect in a steady climate."""
+    return C.record_days(read_weather_text(spark, tables_dir))
+
+
 def station_series_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage of each clean series."""
     return C.series_stats(_clean(spark, tables_dir))

@@ -77,6 +77,30 @@ scored AS (
 SELECT path, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank, word, count, n_files, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10
 """
+WORD_COLLOCATIONS_SQL = f"""
+WITH words AS (
+  SELECT path, line_no, unnest(found) AS word, generate_subscripts(found, 1) AS pos
+  FROM (SELECT path, line_no, regexp_extract_all(line, '{TOKEN_PATTERN}') AS found FROM ({CORPUS_LINES_SQL}))
+),
+pairs AS (
+  SELECT word AS a, lead(word) OVER (PARTITION BY path ORDER BY line_no, pos) AS b FROM words QUALIFY b IS NOT NULL
+),
+counts AS (
+  SELECT a, b, count(*) AS o, sum(count(*)) OVER (PARTITION BY a)::DOUBLE AS na,
+    sum(count(*)) OVER (PARTITION BY b)::DOUBLE AS nb, sum(count(*)) OVER ()::DOUBLE AS n
+  FROM pairs GROUP BY a, b
+),
+scored AS (
+  SELECT a, b, o, round(2 * (o * ln(o / (na * nb / n))
+    + CASE WHEN na > o THEN (na - o) * ln((na - o) / (na * (n - nb) / n)) ELSE 0 END
+    + CASE WHEN nb > o THEN (nb - o) * ln((nb - o) / ((n - na) * nb / n)) ELSE 0 END
+    + CASE WHEN n - na - nb + o > 0 THEN (n - na - nb + o) * ln((n - na - nb + o) / ((n - na) * (n - nb) / n)) ELSE 0 END
+  ), 3) AS score
+  FROM counts WHERE o > na * nb / n
+)
+SELECT row_number() OVER (ORDER BY score DESC, a, b)::INT AS rank, a AS first_word, b AS second_word, o AS count, score
+FROM scored ORDER BY rank LIMIT 100
+"""
 CORPUS_INGEST_SQL = f"SELECT path, line_no, line FROM ({CORPUS_LINES_SQL})"
 WORD_COUNT_REPORT_SQL = (
     "SELECT word, count, "
@@ -197,6 +221,12 @@ def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return W.keywords(counts, n_files, k)
 
 
+def word_collocations(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` word pairs of the corpus that stand side by side far more often than chance."""
+    pairs = W.word_pairs(read_corpus_lines(spark, tables_dir))
+    return W.collocations(checkpointed(pairs.groupBy("first_word", "second_word").count()), k)
+
+
 @dataclass
 class WordCountReport:
     """Outputs of the word-count job: the top words with file count and checksum on each row."""
