@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import TOKEN_PATTERN, WHITESPACE_CLASS
 from quarry.operators import words as W
+from quarry.operators.spelling import bare_word, suggest_spellings
 from quarry.sources.corpus import read_corpus_lines, whole_files
+from quarry.sources.keys import read_keys
 from quarry.sources.tables import checkpointed
 from quarry.sources.text_files import read_text_lines
 
@@ -227,6 +229,14 @@ def word_collocations(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     return W.collocations(checkpointed(pairs.groupBy("first_word", "second_word").count()), k)
 
 
+def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus words that the key list lacks, with the key that each was probably meant to be."""
+    tokens = word_count(spark, tables_dir).select(bare_word("word").alias("word"), "count").where("word != ''")
+    counts = checkpointed(tokens.groupBy("word").agg(F.sum("count").alias("count")))
+    keys = read_keys(spark, tables_dir).select(bare_word("key").alias("word")).where("word != ''").distinct()
+    return suggest_spellings(counts, checkpointed(keys))
+
+
 @dataclass
 class WordCountReport:
     """Outputs of the word-count job: the top words with file count and checksum on each row."""
