@@ -34,12 +34,15 @@ class Letters:
         """Numbers of the letters of code points; 0 for anything that is no letter."""
         seen = np.zeros(0x110000, bool)
         seen[points] = True
+        new = [self.vectors]
         for point in np.flatnonzero(seen & (self.forms < 0)):
             form = ord(chr(point).lower()[0]) if chr(point).isalpha() else 0
             if form not in self.index:
                 self.index[form] = len(self.index)
-                self.vectors = np.concatenate([self.vectors, self._random(form)[None]])
+                new.append(self._random(form)[None])
             self.forms[point] = self.index[form]
+        if len(new) > 1:
+            self.vectors = np.concatenate(new)
         return self.forms[points]
 
 
