@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 from quarry.functions.text import tokens
 
 
+def in_parts(lines: DataFrame, part_bytes: int = 16 << 20, block_lines: int = 10_000) -> DataFrame:
+    """``lines`` dealt out anew, about ``part_bytes`` of text to a task.
+
+    A task that counts the words of each file apart keeps most of its text in memory. A stored
+    table can come in far larger pieces. Lines that follow each other stay together in blocks.
+    """
+    n_bytes = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    return lines.repartition(n_bytes // part_bytes + 1, "path", F.floor(F.col("line_no") / block_lines))
+
+
 def tokenize(lines: DataFrame, keep: Sequence[str] = ("path", "line_no")) -> DataFrame:
     """One row per token occurrence: the ``keep`` columns, ``pos`` (1-based) and ``word``."""
     return lines.select(*keep, F.posexplode(tokens("line")).alias("pos", "word")).withColumn(

@@ -130,7 +130,7 @@ def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word frequencies within each corpus file."""
-    lines = read_corpus_lines(spark, tables_dir)
+    lines = W.in_parts(read_corpus_lines(spark, tables_dir))
     return W.count_words(W.words(lines, keep=("path",)), by=("path",))
 
 

@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quarry.operators.spelling import bare_word, suggest_spellings
-from quarry.operators.words import word_pairs
+from quarry.operators.words import in_parts, word_pairs
 
 
 def test_pairs_span_lines_and_blocks_but_not_files(spark):
@@ -45,3 +47,12 @@ def test_suggestions_match_comparing_all_words(spark):
 def test_bare_words(spark):
     texts = spark.createDataFrame([("(Don't!)",), ("--",), (" New York 2 ",), ("É",), ("",)], "text string")
     assert [r[0] for r in texts.select(bare_word("text")).collect()] == ["don't", "", "new york", "é", ""]
+
+
+def test_lines_of_one_piece_are_dealt_to_several_tasks(spark):
+    lines = spark.range(0, 40_000, 1, 1).selectExpr("'a.txt' AS path", "id AS line_no", "concat('word ', id) AS line")
+    parts = in_parts(lines, part_bytes=50_000, block_lines=1_000)
+    sizes = [r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
+    assert parts.exceptAll(lines).isEmpty()
+    assert in_parts(lines.limit(0)).isEmpty()
