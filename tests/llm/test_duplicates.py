@@ -215,3 +215,19 @@ def test_passages_among_documents_that_share_only_a_line_of_them(spark, line_wor
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     found = {r.doc_id for r in repeated_passages(docs).where("copy_of >= 100 and copy_of < 200").collect()}
     assert found <= set(range(300, 400)) and len(found) >= least_found
+
+
+def test_every_passage_at_the_threshold_is_found(spark):
+    # Made-up texts: 44 shared words with one word added in the middle are similar by exactly 80 percent.
+    rng = random.Random(11)
+
+    def words(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    rows = []
+    for _ in range(200):
+        passage = words(44)
+        for part in (passage, passage[:22] + ["added"] + passage[22:]):
+            rows.append((len(rows), " ".join(words(30) + part + words(30))))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.copy_of, r.doc_id) for r in found} == {(k, k + 1) for k in range(0, 400, 2)}
