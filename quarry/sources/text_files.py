@@ -128,9 +128,11 @@ def number_lines(records: DataFrame, keep: Callable[[Column], Column] | None = N
         _marked(F.col("file_bytes"), F.sum("n_bytes").over(of_file)).alias("marked"),
     )
     line_no = F.col("lines_before") + F.col("place") + 1
+    # With the hint, a task gets the lines of few stretches. A broadcast picked while the job
+    # runs would give it the shuffled lines of many files, more of them the more there are.
     return (
         stored.where("line is not null")
-        .join(stretches, ["path", "stretch"])
+        .join(stretches.hint("shuffle_hash"), ["path", "stretch"])
         .select("path", line_no.alias("line_no"), _with_mark(F.col("marked"), line_no == 1).alias("line"))
     )
 

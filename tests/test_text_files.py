@@ -52,3 +52,19 @@ def test_only_kept_lines_are_stored(spark, tree):
     lines = plain_lines(texts["a/long.txt"])
     assert {(r.path, r.line_no, r.line) for r in got} == {("long.txt", k, x) for k, x in enumerate(lines, 1) if x.endswith("7777")}
     assert number_lines(text_records(spark.read, root, "*.none").where(F.lit(False))).isEmpty()
+
+
+@pytest.mark.parametrize(("read", "small_side"), [(read_numbered_lines, "10m")])
+def test_no_task_gets_most_lines(spark, tmp_path, read, small_side):
+    # Made-up files: a long one, which is read in many stretches, and many short ones with a byte order mark.
+    (tmp_path / "long.txt").write_text("".join(f"line {k}\n" for k in range(100_000)))
+    for k in range(300):
+        (tmp_path / f"{k}.txt").write_text("\ufeffshort\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    # As for large files: Spark finds only while it runs whether one side of a join is small.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", small_side)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    sizes = [r["count"] for r in read(session, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_300 and max(sizes) < 40_000
