@@ -27,6 +27,8 @@ from quarry.sources.tables import checkpointed
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BYTE_ORDER_MARK = "\ufeff"
+#: Lines of a long file that go to one task together.
+PART_LINES = 10_000
 
 
 def text_records(reader, root: str, pattern: str = "*" + CORPUS_SUFFIX) -> DataFrame:
@@ -153,13 +155,15 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*" + CORPUS_
         records.groupBy("path")
         .agg(_marked(F.first("file_bytes"), record_bytes).alias("marked"))
         .where("marked")
-        .select(F.col("path").alias("marked_path"))
+        .select(F.col("path").alias("marked_path"), F.lit(0).cast("long").alias("marked_part"))
     )
     is_first = (F.col("stretch") == 0) & (F.col("place") == 0)
+    # Only part 0, the first line, can have a mark; the others deal out the lines of a long file.
+    part = F.when(is_first, 0).otherwise(1 + F.col("stretch") + F.floor(F.col("place") / PART_LINES))
     return (
         _placed(records)
         .where("line is not null")
-        .join(marked, is_first & (F.col("path") == F.col("marked_path")), "left")
+        .join(marked.hint("shuffle_hash"), (F.col("path") == F.col("marked_path")) & (part == F.col("marked_part")), "left")
         .select(
             "path",
             first_path_segment("path").alias("dataset"),

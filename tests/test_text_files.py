@@ -54,7 +54,7 @@ def test_only_kept_lines_are_stored(spark, tree):
     assert number_lines(text_records(spark.read, root, "*.none").where(F.lit(False))).isEmpty()
 
 
-@pytest.mark.parametrize(("read", "small_side"), [(read_numbered_lines, "10m")])
+@pytest.mark.parametrize(("read", "small_side"), [(read_numbered_lines, "10m"), (read_text_lines, "-1")])
 def test_no_task_gets_most_lines(spark, tmp_path, read, small_side):
     # Made-up files: a long one, which is read in many stretches, and many short ones with a byte order mark.
     (tmp_path / "long.txt").write_text("".join(f"line {k}\n" for k in range(100_000)))
